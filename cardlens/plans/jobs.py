@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
 from cardlens.operators import (
-    clean, codes, cohorts, distributions, features, profiling, quality, reports, segments,
+    approx, clean, codes, cohorts, distributions, features, profiling, quality, reports, segments,
     transactions,
 )
+from cardlens.plans import extracts, rebuild, sampling
 from cardlens.plans.layers import Layers
+from cardlens.plans.workspace import new_folder
 from cardlens.sources import export_text
 
 
@@ -461,3 +463,49 @@ def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
 def load_customer_file(spark: SparkSession, root: str) -> DataFrame:
     """Bronze customers: blank rows dropped, 25 contract columns in order."""
     return _layers(spark, root).bronze_customers
+
+
+# Approximate aggregates --------------------------------------------------------
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate amount quantiles over all silver transactions."""
+    return approx.approx_quantiles(_layers(spark, root).silver_transactions, "amount")
+
+
+def approx_merchant_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per merchant over the report scope."""
+    return approx.approx_distinct_by(_layers(spark, root).scoped, ["merchant"], "customer_id").orderBy(
+        F.col("transaction_count").desc(), F.col("merchant").asc_nulls_last()
+    )
+
+
+def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active customers per transaction date."""
+    dated = _layers(spark, root).silver_transactions.where(F.col("txn_date").isNotNull())
+    return approx.approx_distinct_by(dated, ["txn_date"], "customer_id").orderBy("txn_date")
+
+
+# Writing jobs --------------------------------------------------------------------
+
+def sample_customers(spark: SparkSession, root: str) -> DataFrame:
+    """500 transacting individuals (seed 42) and their transactions, written below
+    the checkpoint folder; returns the sampled ids with their row counts."""
+    layers = _layers(spark, root)
+    chosen, rows = sampling.sample_customers(layers.silver_customers, layers.silver_transactions, 500, 42)
+    out = new_folder(spark, "sample")
+    chosen.write.mode("overwrite").parquet(f"{out}/customers")
+    layers.silver_customers.join(chosen.select("customer_id"), "customer_id", "left_semi").write.mode(
+        "overwrite").parquet(f"{out}/customer_records")
+    rows.write.mode("overwrite").parquet(f"{out}/transactions")
+    return spark.read.parquet(f"{out}/customers")
+
+
+def rebuild_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild bronze, silver and gold below the checkpoint folder; fails when silver
+    does not pass its checks (gold is then not written)."""
+    return rebuild.rebuild_layers(spark, root, new_folder(spark, "layers"))
+
+
+def publish_report_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sixteen dashboard extracts as CSV below the checkpoint folder."""
+    return extracts.publish_report_extracts(spark, _layers(spark, root), new_folder(spark, "extracts"))
