@@ -16,7 +16,11 @@ NUMERIC_PATTERN = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 DATE_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
 # White space as Python's str.strip sees it: ASCII blanks and controls,
 # next line, no-break space and the Unicode space separators.
-_SPACE_CLASS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+WHITESPACE_CHARS = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Punctuation replaced by label normalisation, character for character:
 # en dash, em dash, left and right single quotes, left and right double
@@ -31,9 +35,7 @@ def col_(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(
-        col_(c), rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$", ""
-    )
+    return F.btrim(col_(c), F.lit(WHITESPACE_CHARS))
 
 
 def empty_to_null(c: str | Column) -> Column:

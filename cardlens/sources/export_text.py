@@ -20,8 +20,8 @@ FIRST_ANCHOR, LAST_ANCHOR = 2, 6  # 0-based positions searched for the code
 REJECT_PREVIEW_CHARS = 120
 
 
-def _repaired_fields(pieces: Column, n: Column) -> tuple[Column, list[Column]]:
-    """0-based position of the code piece (NULL when absent) and the 14 fields."""
+def _anchor(pieces: Column, n: Column) -> Column:
+    """0-based position of the code piece among the head pieces, or NULL."""
     last_head = n - F.lit(TAIL_FIELDS + 1)  # 0-based index of the last head piece
     candidates = F.when(
         last_head >= F.lit(FIRST_ANCHOR),
@@ -30,7 +30,11 @@ def _repaired_fields(pieces: Column, n: Column) -> tuple[Column, list[Column]]:
     anchors = F.filter(
         candidates, lambda i: strip(F.try_element_at(pieces, i + 1)).rlike(r"^[0-9]{3,4}$")
     )
-    anchor = F.try_element_at(anchors, F.lit(1))  # 0-based position of the code, or NULL
+    return F.try_element_at(anchors, F.lit(1))
+
+
+def _repaired_fields(pieces: Column, n: Column, anchor: Column) -> list[Column]:
+    """The 14 fields of a line whose code sits at 0-based position ``anchor``."""
     head_len = n - F.lit(TAIL_FIELDS)
     address = F.array_join(F.slice(pieces, F.lit(1), anchor - 1), ",")
     city_state = strip(F.try_element_at(pieces, anchor))
@@ -39,7 +43,7 @@ def _repaired_fields(pieces: Column, n: Column) -> tuple[Column, list[Column]]:
         F.slice(pieces, anchor + 2, F.greatest(head_len - anchor - 1, F.lit(0))), ","
     )
     tail = [F.try_element_at(pieces, head_len + F.lit(i + 1)) for i in range(TAIL_FIELDS)]
-    return anchor, [address, city_state, mcc, merchant, *tail]
+    return [address, city_state, mcc, merchant, *tail]
 
 
 def repair_export_lines(
@@ -51,26 +55,33 @@ def repair_export_lines(
     without outer white space), ``status`` ('accepted', 'rejected' or
     'blank') and the 14 transaction fields (NULL unless accepted; an empty
     field becomes NULL).  Exactly 14 pieces pass unchanged, header lines too.
+    The split and the anchor are computed once per line in their own
+    projections, so the 14 field expressions only index into them.
     """
-    stripped = strip(F.col(line_col))
-    staged = lines.select(F.col(id_col), stripped.alias("stripped")).withColumn(
-        "_pieces", F.split(F.col("stripped"), ",", -1)
-    ).withColumn("_n", F.size("_pieces"))
+    staged = (
+        lines.select(F.col(id_col), strip(F.col(line_col)).alias("stripped"))
+        .withColumn("_pieces", F.split(F.col("stripped"), ",", -1))
+        .withColumn("_n", F.size("_pieces"))
+    )
     pieces, n = F.col("_pieces"), F.col("_n")
-    anchor, repaired = _repaired_fields(pieces, n)
     exact = n == F.lit(len(TRANSACTION_FIELDS))
+    anchored = staged.withColumn("_anchor", F.when(~exact, _anchor(pieces, n)))
     status = (
         F.when(F.col("stripped") == "", F.lit("blank"))
         .when(exact, F.lit("accepted"))
-        .when(anchor.isNotNull(), F.lit("accepted"))
+        .when(F.col("_anchor").isNotNull(), F.lit("accepted"))
         .otherwise(F.lit("rejected"))
     )
-    accepted = status == F.lit("accepted")
+    classified = anchored.withColumn("status", status)
+    accepted = F.col("status") == F.lit("accepted")
+    repaired = _repaired_fields(pieces, n, F.col("_anchor"))
     fields = [
-        F.when(accepted, empty_to_null(F.when(exact, F.try_element_at(pieces, F.lit(i + 1))).otherwise(rep))).alias(name)
+        F.when(accepted, empty_to_null(
+            F.when(exact, F.try_element_at(pieces, F.lit(i + 1))).otherwise(rep)
+        )).alias(name)
         for i, (name, rep) in enumerate(zip(TRANSACTION_FIELDS, repaired))
     ]
-    return staged.select(F.col(id_col), "stripped", status.alias("status"), *fields)
+    return classified.select(F.col(id_col), "stripped", "status", *fields)
 
 
 def ingest_export_lines(

@@ -13,3 +13,12 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = rows_of(result.toPandas())
     want = rows_of(duckdb_rows(sf001, reference_sql.ORACLES[name]))
     assert_same_rows(got, want, tol=1e-9)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.ORACLES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same comparison on tables with extra NULLs, repeated rows and repeated keys."""
+    result = getattr(jobs, name)(spark, odd_dir)
+    got = rows_of(result.toPandas())
+    want = rows_of(duckdb_rows(odd_dir, reference_sql.ORACLES[name]))
+    assert_same_rows(got, want, tol=1e-9)
