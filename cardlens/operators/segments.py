@@ -21,29 +21,31 @@ def segment_profiles(segmented: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS
     """Per segment and feature: segment mean, population mean and z-score.
 
     z = (segment mean - population mean) / sample standard deviation over all
-    segmented customers, NULL when that deviation is 0 or undefined.  One
-    rollup over the wide table yields the per-segment and the population
-    aggregates in a single scan; only the aggregated rows are unpivoted.
+    segmented customers, NULL when that deviation is 0 or undefined.  Each
+    customer row is stacked into (feature, value) pairs inside the scan and
+    one rollup over (feature, segment) yields the per-segment and the
+    population aggregates in a single pass; partial aggregation leaves one
+    row per partition, segment and feature to shuffle.
     """
     cols = list(cols)
-    rolled = segmented.rollup("cluster_name").agg(
-        F.grouping_id().alias("_level"),
-        *[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(cols)],
-        *[F.stddev_samp(F.col(c).cast("double")).alias(f"s_{i}") for i, c in enumerate(cols)],
-    )
-    long = rolled.select(
-        "cluster_name", "_level",
+    stacked = segmented.select(
+        "cluster_name",
         F.explode(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(f"m_{i}").alias("mean"), F.col(f"s_{i}").alias("sd"))
-            for i, c in enumerate(cols)
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols
         ])).alias("p"),
-    ).select("cluster_name", "_level", "p.*")
-    population = long.where(F.col("_level") == 1).select(
+    ).select("cluster_name", "p.feature", "p.value")
+    rolled = stacked.rollup("feature", "cluster_name").agg(
+        F.grouping_id().alias("_level"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"),
+    )
+    population = rolled.where(F.col("_level") == 1).select(
         "feature", F.col("mean").alias("population_mean"), "sd"
     )
-    per_segment = long.where(F.col("_level") == 0).select(
+    per_segment = rolled.where(F.col("_level") == 0).select(
         "cluster_name", "feature", F.col("mean").alias("cluster_mean")
     )
+    # population holds one row per feature.
     joined = per_segment.join(F.broadcast(population), "feature", "inner")
     z = F.when(F.col("sd") > 0, (F.col("cluster_mean") - F.col("population_mean")) / F.col("sd"))
     return joined.select(

@@ -33,3 +33,21 @@ SMALLINT_FIELDS: tuple[str, ...] = (
     "n_checking", "n_time_deposits", "n_loans", "n_credit_cards",
 )
 ACCOUNT_COUNTS: tuple[str, ...] = ("n_checking", "n_time_deposits", "n_loans", "n_credit_cards")
+
+
+def _strings(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{n} string" for n in names)
+
+
+# Declared schemas of the input tables, so scans never infer them.
+INPUT_SCHEMAS: dict[str, str] = {
+    "card_transactions": _strings(TRANSACTION_FIELDS) + ", export_file string, received_at timestamp",
+    "export_lines": "line_id bigint, file_name string, line_no bigint, line string",
+    "customer_records": _strings(CUSTOMER_FIELDS),
+    "segment_members": "customer_id string, cluster int, cluster_name string",
+    "mcc_codes": "mcc string, txn_count string, label string",
+    "category_rules": "mcc string, label string, category string",
+    "label_overrides": "mcc string, label string",
+    "code_page_text": "page bigint, text string",
+    "code_page_rows": "page bigint, position int, cells array<string>",
+}

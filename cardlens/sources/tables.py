@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.config import DEFAULT_SETTINGS, Settings
+from cardlens.sources.schemas import INPUT_SCHEMAS
 
 
 class MissingInputError(FileNotFoundError):
@@ -43,7 +44,10 @@ class TableFolder:
             raise MissingInputError(f"missing input tables under {self.root}: {', '.join(missing)}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Scan a table with its declared schema (inferred only for unknown tables)."""
+        schema = INPUT_SCHEMAS.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     # Named inputs -----------------------------------------------------
     def card_transactions(self) -> DataFrame:
