@@ -379,6 +379,279 @@ SELECT customer_id, round(dec / nov * 10000) / 10000 AS dec_to_nov_avg_amount_ra
        round(jan / dec * 10000) / 10000 AS jan_to_dec_avg_amount_ratio FROM m
 """
 
+
+# The 19 category shares, in feature order: (category, share column).
+_SHARES = (
+    ("Grocery", "grocery_share"), ("Dining", "dining_share"), ("Gas", "gas_share"),
+    ("Digital/Subscriptions", "digital_share"), ("Electronics/Computers", "electronics_share"),
+    ("Telecom/Cable", "telecom_share"), ("Retail", "retail_share"), ("Healthcare", "healthcare_share"),
+    ("Pets", "pets_share"), ("Home/Hardware", "home_share"), ("Automotive", "automotive_share"),
+    ("Clothing", "clothing_share"), ("Entertainment/Leisure", "entertainment_share"),
+    ("Financial Services", "financial_share"), ("Personal Care", "personal_care_share"),
+    ("Transportation", "transport_share"), ("Utilities", "utilities_share"),
+    ("Government/Community", "government_share"), ("Other", "other_share"),
+)
+_SHARE_EXPRS = ",\n       ".join(
+    f"coalesce(round(CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE category = '{c}') AS DOUBLE)"
+    f" / CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) * 10000) / 10000, 0.0) AS {n}"
+    for c, n in _SHARES
+)
+
+
+def _month_sum(y: int, m: int) -> str:
+    return (f"CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE year(txn_date) = {y} "
+            f"AND month(txn_date) = {m}) AS DOUBLE)")
+
+
+def _month_days(y: int, m: int) -> str:
+    return f"count(DISTINCT txn_date) FILTER (WHERE year(txn_date) = {y} AND month(txn_date) = {m})"
+
+
+CUSTOMER_CATEGORY_SHARES_SQL = _WITH_WINDOW + f"""
+SELECT customer_id, {_SHARE_EXPRS}
+FROM win GROUP BY customer_id
+"""
+
+CUSTOMER_TEMPORAL_FEATURES_SQL = _WITH_WINDOW + f""",
+m AS (
+  SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE dayofweek(txn_date) IN (0, 6)) AS wk,
+         {_month_sum(2025, 11)} / nullif({_month_days(2025, 11)}, 0) AS nov,
+         {_month_sum(2025, 12)} / nullif({_month_days(2025, 12)}, 0) AS dec,
+         {_month_sum(2026, 1)} / nullif({_month_days(2026, 1)}, 0) AS jan
+  FROM win GROUP BY customer_id
+)
+SELECT customer_id, round(wk / n * 10000) / 10000 AS weekend_share,
+       round(n / (66 / 7) * 100) / 100 AS avg_transactions_per_week,
+       round(dec / nov * 10000) / 10000 AS dec_to_nov_daily_spend_ratio,
+       round(jan / dec * 10000) / 10000 AS jan_to_dec_daily_spend_ratio
+FROM m
+"""
+
+_DEMOGRAPHICS = """
+       c.age, c.tenure_years, c.n_checking, c.n_time_deposits, c.n_loans, c.n_credit_cards,
+       CAST(coalesce(c.gender = 'M', false) AS INTEGER) AS is_male,
+       CAST(coalesce(c.gender = 'F', false) AS INTEGER) AS is_female,
+       CAST(coalesce(c.deposit = 'Y', false) AS INTEGER) AS has_deposit,
+       CAST(coalesce(c.loan = 'Y', false) AS INTEGER) AS has_loan,
+       CAST(coalesce(c.credit_card = 'Y', false) AS INTEGER) AS has_creditcard,
+       CAST(coalesce(c.atm_card = 'Y', false) AS INTEGER) AS has_atm,
+       CAST(coalesce(c.debit_card = 'Y', false) AS INTEGER) AS has_debit,
+       CAST(coalesce(c.primary_flag = 'Y', false) AS INTEGER) AS is_primary,
+       CAST(coalesce(c.svc_wealth, false) AS INTEGER) AS is_wealth,
+       CAST(coalesce(c.svc_payroll, false) AS INTEGER) AS is_payroll,
+       CAST(coalesce(c.svc_pling, false) AS INTEGER) AS is_pling,
+       CAST(coalesce(c.svc_able, false) AS INTEGER) AS is_able"""
+
+CUSTOMER_DEMOGRAPHIC_FEATURES_SQL = _WITH_WINDOW + f""",
+cust AS ({SILVER_CUSTOMERS_SQL})
+SELECT c.customer_id, {_DEMOGRAPHICS}
+FROM cust c WHERE c.customer_id IN (SELECT customer_id FROM win)
+"""
+
+_FEATURE_TABLE = _WITH_WINDOW + f""",
+cust AS ({SILVER_CUSTOMERS_SQL}),
+agg AS (
+  SELECT customer_id,
+         CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_spend, count(*) AS transaction_count,
+         {_MEAN} AS avg_transaction_amount,
+         round(median(amount) * 100) / 100 AS median_transaction_amount,
+         round(stddev_samp(amount) * 100) / 100 AS std_transaction_amount,
+         max(amount) AS max_transaction_amount, min(amount) AS min_transaction_amount,
+         {_SHARE_EXPRS},
+         count(*) FILTER (WHERE dayofweek(txn_date) IN (0, 6)) AS wk,
+         {_month_sum(2025, 11)} / nullif({_month_days(2025, 11)}, 0) AS nov_d,
+         {_month_sum(2025, 12)} / nullif({_month_days(2025, 12)}, 0) AS dec_d,
+         {_month_sum(2026, 1)} / nullif({_month_days(2026, 1)}, 0) AS jan_d,
+         {_month_sum(2025, 11)} / count(*) FILTER (WHERE year(txn_date) = 2025 AND month(txn_date) = 11) AS nov_m,
+         {_month_sum(2025, 12)} / count(*) FILTER (WHERE year(txn_date) = 2025 AND month(txn_date) = 12) AS dec_m,
+         {_month_sum(2026, 1)} / count(*) FILTER (WHERE year(txn_date) = 2026 AND month(txn_date) = 1) AS jan_m
+  FROM win GROUP BY customer_id
+),
+g AS (SELECT customer_id, merchant, count(*) AS v, sum(CAST(amount AS DECIMAL(18,2))) AS s
+      FROM win GROUP BY customer_id, merchant),
+mer AS (
+  SELECT customer_id, count(merchant) AS unique_merchants,
+         round(CAST(max(s) AS DOUBLE) / CAST(sum(s) AS DOUBLE) * 10000) / 10000 AS top_merchant_share,
+         round(count(*) FILTER (WHERE v > 1) / count(*) * 10000) / 10000 AS repeat_merchant_rate,
+         round(CAST(sum(v - 1) AS DOUBLE) / sum(v) * 10000) / 10000 AS repeat_transaction_rate,
+         round(CAST(sum(v) AS DOUBLE) / count(*) * 100) / 100 AS avg_visits_per_merchant
+  FROM g GROUP BY customer_id
+)
+SELECT a.customer_id, c.individual, a.total_spend, a.transaction_count, a.avg_transaction_amount,
+       a.median_transaction_amount, a.std_transaction_amount, a.max_transaction_amount, a.min_transaction_amount,
+       {", ".join("a." + n for _, n in _SHARES)},
+       round(a.wk / a.transaction_count * 10000) / 10000 AS weekend_share,
+       round(a.transaction_count / (66 / 7) * 100) / 100 AS avg_transactions_per_week,
+       round(a.dec_d / a.nov_d * 10000) / 10000 AS dec_to_nov_daily_spend_ratio,
+       round(a.jan_d / a.dec_d * 10000) / 10000 AS jan_to_dec_daily_spend_ratio,
+       m.unique_merchants, m.top_merchant_share, m.repeat_merchant_rate, m.repeat_transaction_rate,
+       m.avg_visits_per_merchant,
+       {_DEMOGRAPHICS},
+       round(a.dec_m / a.nov_m * 10000) / 10000 AS dec_to_nov_avg_amount_ratio,
+       round(a.jan_m / a.dec_m * 10000) / 10000 AS jan_to_dec_avg_amount_ratio
+FROM agg a JOIN cust c ON a.customer_id = c.customer_id
+LEFT JOIN mer m ON a.customer_id = m.customer_id
+"""
+
+BUILD_CUSTOMER_FEATURES_SQL = _FEATURE_TABLE
+
+SEGMENTED_FEATURES_SQL = f"""
+WITH f AS ({_FEATURE_TABLE})
+SELECT f.*, s.cluster, s.cluster_name FROM f JOIN segment_members s ON f.customer_id = s.customer_id
+"""
+
+SEGMENT_SIZES_SQL = f"""
+WITH f AS ({SEGMENTED_FEATURES_SQL})
+SELECT cluster_name, count(*) AS customers, round(count(*) * 100.0 / sum(count(*)) OVER () * 10) / 10 AS pct
+FROM f GROUP BY 1 ORDER BY 1
+"""
+
+SEGMENT_CATEGORIES_SQL = f"""
+WITH f AS ({SEGMENTED_FEATURES_SQL})
+SELECT cluster_name, {", ".join(f"round(avg({c}_share) * 100 * 10) / 10 AS {c}" for c in (
+    "grocery", "dining", "gas", "digital", "retail", "healthcare", "entertainment", "financial",
+    "telecom", "utilities", "other"))}
+FROM f GROUP BY 1 ORDER BY 1
+"""
+
+SEGMENTED_DEMOGRAPHICS_SQL = f"""
+WITH f AS ({_FEATURE_TABLE}), cust AS ({SILVER_CUSTOMERS_SQL})
+SELECT f.customer_id, c.gender, f.age
+FROM f JOIN segment_members s ON f.customer_id = s.customer_id JOIN cust c ON f.customer_id = c.customer_id
+"""
+
+GENDER_MIX_SQL = f"""
+WITH d AS ({SEGMENTED_DEMOGRAPHICS_SQL})
+SELECT CASE WHEN gender IS NULL OR gender = '' THEN 'Not provided' ELSE gender END AS gender_label,
+       count(*) AS customers, round(count(*) * 100.0 / sum(count(*)) OVER () * 10) / 10 AS pct
+FROM d GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+_FEATURE_NAMES = (
+    "total_spend", "transaction_count", "avg_transaction_amount", "median_transaction_amount",
+    "std_transaction_amount", "max_transaction_amount", "min_transaction_amount",
+    *[n for _, n in _SHARES],
+    "weekend_share", "avg_transactions_per_week", "dec_to_nov_daily_spend_ratio", "jan_to_dec_daily_spend_ratio",
+    "unique_merchants", "top_merchant_share", "repeat_merchant_rate", "repeat_transaction_rate",
+    "avg_visits_per_merchant", "age", "tenure_years", "n_checking", "n_time_deposits", "n_loans", "n_credit_cards",
+    "is_male", "is_female", "has_deposit", "has_loan", "has_creditcard", "has_atm", "has_debit",
+    "is_primary", "is_wealth", "is_payroll", "is_pling", "is_able",
+    "dec_to_nov_avg_amount_ratio", "jan_to_dec_avg_amount_ratio",
+)
+
+SEGMENT_PROFILES_SQL = f"""
+WITH f AS ({SEGMENTED_FEATURES_SQL}),
+long AS (
+  UNPIVOT (SELECT cluster_name, {", ".join(f"CAST({n} AS DOUBLE) AS {n}" for n in _FEATURE_NAMES)} FROM f)
+  ON {", ".join(_FEATURE_NAMES)} INTO NAME feature VALUE value
+),
+pop AS (SELECT feature, avg(value) AS pm, stddev_samp(value) AS sd FROM long GROUP BY feature),
+seg AS (SELECT cluster_name, feature, avg(value) AS cm FROM long GROUP BY cluster_name, feature)
+SELECT seg.cluster_name, seg.feature, round(cm * 10000) / 10000 AS cluster_mean,
+       round(pm * 10000) / 10000 AS population_mean,
+       CASE WHEN sd > 0 THEN round((cm - pm) / sd * 10000) / 10000 END AS z_score
+FROM seg JOIN pop USING (feature)
+"""
+
+HEADLINE_TOTALS_SQL = f"""
+WITH m AS ({MONTHLY_TREND_SQL})
+SELECT CAST(coalesce(sum(transaction_count), 0) AS BIGINT) AS total_transactions,
+       CAST(sum(CAST(total_spend AS DECIMAL(20,2))) AS DOUBLE) AS total_spend,
+       CAST(sum(CAST(total_spend AS DECIMAL(20,2))) AS DOUBLE) / nullif(sum(transaction_count), 0) AS spend_per_transaction
+FROM m
+"""
+
+_WITH_INDIVIDUALS = _WITH_COHORT + """,
+held AS (
+  SELECT *, CAST(coalesce(deposit = 'Y', false) AS INTEGER) + CAST(coalesce(loan = 'Y', false) AS INTEGER)
+          + CAST(coalesce(credit_card = 'Y', false) AS INTEGER) + CAST(coalesce(time_deposit = 'Y', false) AS INTEGER)
+          + CAST(coalesce(debit_card = 'Y', false) AS INTEGER) + CAST(coalesce(atm_card = 'Y', false) AS INTEGER)
+          + CAST(coalesce(svc_wealth, false) AS INTEGER) + CAST(coalesce(svc_payroll, false) AS INTEGER)
+          + CAST(coalesce(svc_merchant, false) AS INTEGER) + CAST(coalesce(svc_treasury, false) AS INTEGER)
+          + CAST(coalesce(svc_pling, false) AS INTEGER) + CAST(coalesce(svc_able, false) AS INTEGER) AS total_products,
+         CASE WHEN age BETWEEN 18 AND 40 THEN 'Under 40' WHEN age BETWEEN 41 AND 61 THEN '41 to 61'
+              WHEN age >= 62 THEN 'Over 61' END AS age_group
+  FROM ind
+)
+"""
+
+USAGE_BY_PRODUCT_COUNT_SQL = _WITH_INDIVIDUALS + """
+SELECT CAST(total_products AS INTEGER) AS total_products, count(*) AS customer_count,
+       round(avg(txn_count) * 100) / 100 AS avg_transactions, round(avg(total_spend) * 100) / 100 AS avg_total_spend,
+       round(avg(mean_amount) * 100) / 100 AS avg_txn_amount
+FROM held GROUP BY 1 ORDER BY 1
+"""
+
+USAGE_BY_AGE_GROUP_SQL = _WITH_INDIVIDUALS + """
+SELECT age_group, count(*) AS customer_count,
+       round(avg(txn_count) * 100) / 100 AS avg_transactions, round(avg(total_spend) * 100) / 100 AS avg_total_spend,
+       round(avg(mean_amount) * 100) / 100 AS avg_txn_amount
+FROM held WHERE age >= 18 GROUP BY 1
+"""
+
+CATEGORY_SHARE_BY_AGE_SQL = _WITH_INDIVIDUALS + f""",
+mart AS ({CATEGORY_MART_SQL}),
+lookup AS (SELECT DISTINCT mcc, category FROM mart),
+rows AS (
+  SELECT h.age_group, l.category, CAST(s.amount AS DECIMAL(18,2)) AS amt
+  FROM silver s JOIN held h ON s.customer_id = h.customer_id LEFT JOIN lookup l ON s.mcc = l.mcc
+  WHERE h.age >= 18 AND l.category IS NOT NULL AND l.category <> 'Other'
+),
+band AS (SELECT age_group, category, sum(amt) AS spend FROM rows GROUP BY 1, 2)
+SELECT age_group, category, CAST(spend AS DOUBLE) AS total_spend,
+       round(CAST(spend AS DOUBLE) * 100 / CAST(sum(spend) OVER (PARTITION BY age_group) AS DOUBLE) * 100) / 100 AS spend_share
+FROM band
+"""
+
+FLAG_PENETRATION_SQL = _WITH_CUST + """
+SELECT flag, kind, holders, round(holders * 100.0 / n * 10) / 10 AS pct FROM (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE debit_card = 'Y') AS debit_card, count(*) FILTER (WHERE atm_card = 'Y') AS atm_card,
+    count(*) FILTER (WHERE deposit = 'Y') AS deposit, count(*) FILTER (WHERE loan = 'Y') AS loan,
+    count(*) FILTER (WHERE credit_card = 'Y') AS credit_card, count(*) FILTER (WHERE time_deposit = 'Y') AS time_deposit,
+    count(*) FILTER (WHERE svc_wealth) AS svc_wealth, count(*) FILTER (WHERE svc_payroll) AS svc_payroll,
+    count(*) FILTER (WHERE svc_merchant) AS svc_merchant, count(*) FILTER (WHERE svc_treasury) AS svc_treasury,
+    count(*) FILTER (WHERE svc_pling) AS svc_pling, count(*) FILTER (WHERE svc_able) AS svc_able
+  FROM cust
+) c, LATERAL (VALUES
+  ('debit_card', 'product', c.debit_card), ('atm_card', 'product', c.atm_card), ('deposit', 'product', c.deposit),
+  ('loan', 'product', c.loan), ('credit_card', 'product', c.credit_card), ('time_deposit', 'product', c.time_deposit),
+  ('svc_wealth', 'service', c.svc_wealth), ('svc_payroll', 'service', c.svc_payroll),
+  ('svc_merchant', 'service', c.svc_merchant), ('svc_treasury', 'service', c.svc_treasury),
+  ('svc_pling', 'service', c.svc_pling), ('svc_able', 'service', c.svc_able)
+) v(flag, kind, holders)
+"""
+
+CUSTOMER_VALUE_COUNTS_SQL = _WITH_CUST + """
+SELECT 'individual' AS attribute, individual AS value, count(*) AS count FROM cust GROUP BY 2
+UNION ALL SELECT 'gender', gender, count(*) FROM cust GROUP BY 2
+UNION ALL SELECT 'primary_flag', primary_flag, count(*) FROM cust GROUP BY 2
+"""
+
+HOLDINGS_PER_CUSTOMER_SQL = _WITH_CUST + """
+SELECT kind, CAST(holdings AS INTEGER) AS holdings, count(*) AS customers FROM (
+  SELECT 'cards' AS kind, CAST(coalesce(atm_card = 'Y', false) AS INTEGER) + CAST(coalesce(debit_card = 'Y', false) AS INTEGER)
+         + CAST(coalesce(credit_card = 'Y', false) AS INTEGER) AS holdings FROM cust
+  UNION ALL
+  SELECT 'accounts', CAST(coalesce(deposit = 'Y', false) AS INTEGER) + CAST(coalesce(time_deposit = 'Y', false) AS INTEGER)
+         + CAST(coalesce(loan = 'Y', false) AS INTEGER) FROM cust
+) h GROUP BY 1, 2
+"""
+
+SCOPE_REPORT_TRANSACTIONS_SQL = _WITH_BASE + "SELECT * FROM scoped"
+
+NULL_PROFILE_SQL = _WITH_CUST + """
+SELECT column_name, null_count FROM (
+  UNPIVOT (SELECT """ + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in (
+        "customer_id", "individual", "age", "gender", "industry_code", "customer_since", "tenure_years",
+        "tenure_extra_months", "svc_wealth", "svc_payroll", "svc_merchant", "svc_treasury", "svc_pling",
+        "svc_able", "time_deposit", "deposit", "loan", "credit_card", "atm_card", "debit_card", "n_checking",
+        "n_time_deposits", "n_loans", "n_credit_cards", "primary_flag")) + """ FROM cust)
+  ON COLUMNS(*) INTO NAME column_name VALUE null_count
+) WHERE null_count > 0
+"""
+
 # Name -> reference SQL for the jobs of the same name.
 ORACLES: dict[str, str] = {
     "build_silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -425,4 +698,23 @@ ORACLES: dict[str, str] = {
     "customer_spend_features": CUSTOMER_SPEND_FEATURES_SQL,
     "customer_merchant_features": CUSTOMER_MERCHANT_FEATURES_SQL,
     "customer_trend_features": CUSTOMER_TREND_FEATURES_SQL,
+    "customer_category_shares": CUSTOMER_CATEGORY_SHARES_SQL,
+    "customer_temporal_features": CUSTOMER_TEMPORAL_FEATURES_SQL,
+    "customer_demographic_features": CUSTOMER_DEMOGRAPHIC_FEATURES_SQL,
+    "build_customer_features": BUILD_CUSTOMER_FEATURES_SQL,
+    "segmented_features": SEGMENTED_FEATURES_SQL,
+    "segment_sizes": SEGMENT_SIZES_SQL,
+    "segment_categories": SEGMENT_CATEGORIES_SQL,
+    "segmented_demographics": SEGMENTED_DEMOGRAPHICS_SQL,
+    "gender_mix": GENDER_MIX_SQL,
+    "segment_profiles": SEGMENT_PROFILES_SQL,
+    "headline_totals": HEADLINE_TOTALS_SQL,
+    "usage_by_product_count": USAGE_BY_PRODUCT_COUNT_SQL,
+    "usage_by_age_group": USAGE_BY_AGE_GROUP_SQL,
+    "category_share_by_age": CATEGORY_SHARE_BY_AGE_SQL,
+    "flag_penetration": FLAG_PENETRATION_SQL,
+    "customer_value_counts": CUSTOMER_VALUE_COUNTS_SQL,
+    "holdings_per_customer": HOLDINGS_PER_CUSTOMER_SQL,
+    "scope_report_transactions": SCOPE_REPORT_TRANSACTIONS_SQL,
+    "null_profile": NULL_PROFILE_SQL,
 }
