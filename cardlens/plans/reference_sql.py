@@ -652,6 +652,219 @@ SELECT column_name, null_count FROM (
 ) WHERE null_count > 0
 """
 
+
+SEGMENT_MIX_SHARES_SQL = f"""
+WITH geo AS ({SEGMENT_GEO_SQL}), rec AS ({SEGMENT_RECURRING_SQL}),
+r AS (SELECT 'geo' AS report, cluster_name, location AS group_label, txn_count FROM geo
+      UNION ALL SELECT 'recurring', cluster_name, txn_type, txn_count FROM rec)
+SELECT report, cluster_name, group_label, txn_count,
+       txn_count * 100.0 / sum(txn_count) OVER (PARTITION BY report, cluster_name) AS pct
+FROM r
+"""
+
+SEGMENT_SCORECARD_SQL = f"""
+WITH f AS ({SEGMENTED_FEATURES_SQL}), geo AS ({SEGMENT_GEO_SQL}), rec AS ({SEGMENT_RECURRING_SQL}),
+base AS (SELECT cluster_name, count(*) AS customers, avg(total_spend) AS avg_spend,
+                avg(transaction_count) AS avg_txns, sum(total_spend) AS total_spend FROM f GROUP BY 1),
+h AS (SELECT cluster_name, sum(txn_count) FILTER (WHERE location = 'In-State (Maine)') * 100.0 / sum(txn_count) AS home_pct
+      FROM geo GROUP BY 1),
+rc AS (SELECT cluster_name, sum(txn_count) FILTER (WHERE txn_type = 'Recurring') * 100.0 / sum(txn_count) AS recurring_pct
+       FROM rec GROUP BY 1)
+SELECT b.cluster_name, b.customers, b.customers * 100.0 / sum(b.customers) OVER () AS pct, b.avg_spend, b.avg_txns,
+       b.total_spend, b.avg_spend / b.avg_txns AS spend_per_txn, h.home_pct, rc.recurring_pct
+FROM base b LEFT JOIN h USING (cluster_name) LEFT JOIN rc USING (cluster_name)
+"""
+
+REVENUE_AT_RISK_SQL = f"""
+WITH s AS ({SEGMENT_SCORECARD_SQL})
+SELECT cluster_name, total_spend, CAST(row_number() OVER (ORDER BY total_spend DESC, cluster_name) AS INTEGER) AS rank,
+       total_spend / max(total_spend) OVER () AS ratio_to_max
+FROM s
+"""
+
+TOP_DISTINCTIVE_FEATURES_SQL = f"""
+WITH p AS ({SEGMENT_PROFILES_SQL}),
+r AS (SELECT cluster_name, feature, z_score,
+             row_number() OVER (PARTITION BY cluster_name ORDER BY abs(z_score) DESC NULLS LAST, feature) AS rank
+      FROM p)
+SELECT cluster_name, CAST(rank AS INTEGER) AS rank, feature, z_score FROM r WHERE rank <= 15
+"""
+
+DISTINCTIVE_FEATURE_COUNTS_SQL = f"""
+WITH p AS ({SEGMENT_PROFILES_SQL}),
+c AS (SELECT cluster_name, count(*) FILTER (WHERE abs(z_score) > 0.3) AS distinctive, count(*) AS features
+      FROM p GROUP BY 1)
+SELECT DISTINCT s.cluster, s.cluster_name, c.distinctive, c.features
+FROM c JOIN segment_members s USING (cluster_name)
+"""
+
+CATEGORY_SHIFT_BY_AGE_SQL = f"""
+WITH s AS ({CATEGORY_SHARE_BY_AGE_SQL}),
+p AS (SELECT category, max(spend_share) FILTER (WHERE age_group = 'Under 40') AS under_40,
+             max(spend_share) FILTER (WHERE age_group = '41 to 61') AS age_41_to_61,
+             max(spend_share) FILTER (WHERE age_group = 'Over 61') AS over_61
+      FROM s GROUP BY 1)
+SELECT category, under_40, age_41_to_61, over_61,
+       round((age_41_to_61 - under_40) * 100) / 100 AS dip_vs_under40,
+       round((over_61 - under_40) * 100) / 100 AS total_shift
+FROM p
+"""
+
+HOLDINGS_BY_TYPE_SQL = _WITH_CUST + """
+SELECT g AS holding_group, t AS holding_type, CAST(cnt AS BIGINT) AS count, round(cnt * 100.0 / n * 10) / 10 AS pct FROM (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE atm_card = 'Y') AS a, count(*) FILTER (WHERE debit_card = 'Y') AS d,
+    count(*) FILTER (WHERE credit_card = 'Y') AS c, count(*) FILTER (WHERE deposit = 'Y') AS dep,
+    count(*) FILTER (WHERE time_deposit = 'Y') AS td, count(*) FILTER (WHERE loan = 'Y') AS l,
+    count(*) FILTER (WHERE svc_wealth) AS w, count(*) FILTER (WHERE svc_payroll) AS p,
+    count(*) FILTER (WHERE svc_merchant) AS m, count(*) FILTER (WHERE svc_treasury) AS tp,
+    count(*) FILTER (WHERE svc_pling) AS pl, count(*) FILTER (WHERE svc_able) AS ab
+  FROM cust
+) x, LATERAL (VALUES
+  ('cards', 'ATM Card', x.a), ('cards', 'Debit Card', x.d), ('cards', 'Credit Card', x.c),
+  ('accounts', 'Deposit', x.dep), ('accounts', 'Time Deposit', x.td), ('accounts', 'Loan', x.l),
+  ('services', 'Wealth', x.w), ('services', 'Payroll', x.p), ('services', 'Merchant', x.m),
+  ('services', 'TPS', x.tp), ('services', 'Pling', x.pl), ('services', 'ABLE', x.ab)
+) v(g, t, cnt)
+"""
+
+CUSTOMER_NUMERIC_SUMMARY_SQL = _WITH_CUST + """
+SELECT 'age' AS measure, count(*) AS total, count(age) AS non_null, round(min(age) * 10) / 10 AS min_value,
+       round(max(age) * 10) / 10 AS max_value, round(avg(age) * 10) / 10 AS mean_value,
+       round(median(age) * 10) / 10 AS median_value FROM cust
+UNION ALL
+SELECT 'tenure_years', count(*), count(tenure_years), round(min(tenure_years) * 10) / 10,
+       round(max(tenure_years) * 10) / 10, round(avg(tenure_years) * 10) / 10,
+       round(median(tenure_years) * 10) / 10 FROM cust
+"""
+
+LOAD_CUSTOMER_FILE_SQL = """
+SELECT * FROM customer_records WHERE NOT (""" + " AND ".join(f"{c} IS NULL" for c in (
+    "customer_id", "individual", "age", "gender", "industry_code", "customer_since", "tenure_years",
+    "tenure_extra_months", "svc_wealth", "svc_payroll", "svc_merchant", "svc_treasury", "svc_pling",
+    "svc_able", "time_deposit", "deposit", "loan", "credit_card", "atm_card", "debit_card", "n_checking",
+    "n_time_deposits", "n_loans", "n_credit_cards", "primary_flag")) + ")"
+
+LAYER_ROW_COUNTS_SQL = f"""
+WITH st AS ({SILVER_TRANSACTIONS_SQL}), sc AS ({SILVER_CUSTOMERS_SQL}), bc AS ({LOAD_CUSTOMER_FILE_SQL}),
+c AS (
+SELECT 'transactions' AS table_name, (SELECT count(*) FROM card_transactions) AS bronze_rows,
+       (SELECT count(*) FROM st) AS silver_rows
+UNION ALL SELECT 'customers', (SELECT count(*) FROM bc), (SELECT count(*) FROM sc)
+UNION ALL SELECT 'mcc_mapping', (SELECT count(*) FROM mcc_codes), (SELECT count(*) FROM mcc_codes)
+)
+SELECT table_name, bronze_rows, silver_rows, bronze_rows - silver_rows AS removed FROM c
+"""
+
+VALIDATE_SILVER_SQL = f"""
+WITH st AS ({SILVER_TRANSACTIONS_SQL}), sc AS ({SILVER_CUSTOMERS_SQL}), cd AS ({CODE_DICTIONARY_SQL}),
+checks AS (
+  SELECT 'transactions' AS table_name, 'amount_positive' AS check_name, (SELECT count(*) FROM st WHERE amount <= 0) AS failing
+  UNION ALL SELECT 'transactions', 'customer_not_null', (SELECT count(*) FROM st WHERE customer_id IS NULL)
+  UNION ALL SELECT 'transactions', 'date_not_null', (SELECT count(*) FROM st WHERE txn_date IS NULL)
+  UNION ALL SELECT 'transactions', 'mcc_length', (SELECT count(*) FROM st WHERE mcc IS NOT NULL AND length(mcc) <> 4)
+  UNION ALL SELECT 'transactions', 'amount_double', 0
+  UNION ALL SELECT 'transactions', 'date_date', 0
+  UNION ALL SELECT 'customers', 'id_unique', (SELECT count(*) - count(DISTINCT customer_id) FROM sc)
+  UNION ALL SELECT 'customers', 'wealth_boolean', 0
+  UNION ALL SELECT 'customers', 'age_smallint', 0
+  UNION ALL SELECT 'mcc_mapping', 'code_count', (SELECT abs(count(*) - 478) FROM cd)
+  UNION ALL SELECT 'mcc_mapping', 'mcc_length', (SELECT count(*) FROM cd WHERE length(mcc) <> 4)
+  UNION ALL SELECT 'mcc_mapping', 'label_not_null', (SELECT count(*) FROM cd WHERE label IS NULL)
+)
+SELECT table_name, check_name, CAST(failing AS BIGINT) AS failing, failing = 0 AS passed FROM checks
+"""
+
+# Raw line repair: split on commas; 14 pieces pass; else the code anchors the fields.
+_REPAIR = r"""
+WITH l AS (
+  SELECT line_id, regexp_replace(line, '^\s+|\s+$', '', 'g') AS stripped FROM export_lines
+), p AS (
+  SELECT line_id, stripped, string_split(stripped, ',') AS pc, len(string_split(stripped, ',')) AS n FROM l
+  WHERE stripped <> ''
+), a AS (
+  SELECT *, CASE WHEN n <> 14 THEN list_filter(range(2, 7),
+              lambda i: i <= n - 11 AND regexp_full_match(trim(pc[i + 1]), '[0-9]{3,4}'))[1] END AS anchor
+  FROM p
+), f AS (
+  SELECT line_id, stripped, n, anchor,
+         CASE WHEN n = 14 OR anchor IS NOT NULL THEN 'accepted' ELSE 'rejected' END AS status,
+         CASE WHEN n = 14 THEN pc[1] ELSE array_to_string(pc[1:anchor - 1], ',') END AS address,
+         CASE WHEN n = 14 THEN pc[2] ELSE trim(pc[anchor]) END AS city_state,
+         CASE WHEN n = 14 THEN pc[3] ELSE trim(pc[anchor + 1]) END AS mcc,
+         CASE WHEN n = 14 THEN pc[4] ELSE array_to_string(pc[anchor + 2:n - 10], ',') END AS merchant,
+         pc[n - 9] AS txn_code, pc[n - 8] AS txn_code_desc, pc[n - 7] AS txn_type, pc[n - 6] AS txn_type_desc,
+         pc[n - 5] AS txn_number, pc[n - 4] AS amount, pc[n - 3] AS txn_date, pc[n - 2] AS time_hhmmss,
+         pc[n - 1] AS recurring, pc[n] AS customer_id
+  FROM a
+)
+"""
+
+INGEST_EXPORT_FILES_SQL = _REPAIR + """
+SELECT line_id, """ + ", ".join(f"nullif({c}, '') AS {c}" for c in (
+    "address", "city_state", "mcc", "merchant", "txn_code", "txn_code_desc", "txn_type", "txn_type_desc",
+    "txn_number", "amount", "txn_date", "time_hhmmss", "recurring", "customer_id")) + """
+FROM f WHERE status = 'accepted'
+"""
+
+PARSE_REPORT_SQL = _REPAIR + """
+SELECT count(*) FILTER (WHERE status = 'accepted') AS parsed, count(*) FILTER (WHERE status = 'rejected') AS failed,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE round(count(*) FILTER (WHERE status = 'rejected') * 100.0 / count(*) * 10000) / 10000 END AS failure_pct,
+       coalesce((SELECT list(substr(stripped, 1, 120) ORDER BY line_id) FROM
+                 (SELECT * FROM f WHERE status = 'rejected' ORDER BY line_id LIMIT 10)), []) AS first_rejects,
+       coalesce((SELECT list(line_id ORDER BY line_id) FROM
+                 (SELECT * FROM f WHERE status = 'rejected' ORDER BY line_id LIMIT 10)), []) AS first_reject_ids
+FROM f
+"""
+
+_NORMALIZE = ("translate({0}, chr(8211) || chr(8212) || chr(8216) || chr(8217) || chr(8220) || chr(8221) || chr(160), "
+              "'--' || chr(39) || chr(39) || '\"\" ')")
+
+EXTRACT_CODE_LABELS_SQL = r"""
+WITH rows AS (
+  SELECT page, 0 AS kind, CAST(position AS BIGINT) AS position, trim(cells[1]) AS mcc,
+         regexp_replace(""" + _NORMALIZE.format("cells[4]") + r""", '^\s+|\s+$', '', 'g') AS label
+  FROM code_page_rows
+  WHERE len(cells) >= 4 AND regexp_full_match(regexp_replace(cells[1], '^\s+|\s+$', '', 'g'), '[0-9]{4}')
+    AND length(regexp_replace(""" + _NORMALIZE.format("cells[4]") + r""", '^\s+|\s+$', '', 'g')) > 3
+), lines AS (
+  SELECT page, unnest(string_split(""" + _NORMALIZE.format("text") + r""", chr(10))) AS raw,
+         unnest(range(len(string_split(text, chr(10))))) AS position
+  FROM code_page_text
+), prev AS (
+  SELECT page, position, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS s,
+         regexp_replace(lag(raw) OVER (PARTITION BY page ORDER BY position), '^\s+|\s+$', '', 'g') AS before
+  FROM lines
+), text_rows AS (
+  SELECT page, 1 AS kind, CAST(position AS BIGINT) AS position,
+         CASE WHEN regexp_full_match(s, '[0-9]{4}\s[A-Z][^0-9].+') THEN substr(s, 1, 4) ELSE s END AS mcc,
+         CASE WHEN regexp_full_match(s, '[0-9]{4}\s[A-Z][^0-9].+')
+              THEN regexp_replace(substr(s, 6), '^\s+|\s+$', '', 'g') ELSE before END AS label
+  FROM prev
+  WHERE regexp_full_match(s, '[0-9]{4}\s[A-Z][^0-9].+')
+     OR (regexp_full_match(s, '[0-9]{4}') AND regexp_matches(before, '^[A-Z]'))
+), c AS (SELECT * FROM rows UNION ALL SELECT * FROM text_rows)
+SELECT mcc, label FROM (
+  SELECT mcc, label, row_number() OVER (PARTITION BY mcc ORDER BY page, kind, position) AS rn FROM c
+) WHERE rn = 1
+"""
+
+BUILD_CODE_DICTIONARY_SQL = f"""
+WITH freq AS ({CODE_FREQUENCY_SQL}), mined AS ({EXTRACT_CODE_LABELS_SQL}),
+padded AS (SELECT CASE WHEN length(mcc) >= 4 THEN mcc ELSE lpad(mcc, 4, '0') END AS mcc, txn_count FROM freq),
+manual AS (SELECT CASE WHEN length(mcc) >= 4 THEN mcc ELSE lpad(mcc, 4, '0') END AS mcc,
+                  arg_max(label, length(mcc)) AS label FROM label_overrides GROUP BY 1)
+SELECT p.mcc, p.txn_count, coalesce(o.label, m.label) AS label
+FROM padded p LEFT JOIN mined m ON p.mcc = m.mcc LEFT JOIN manual o ON p.mcc = o.mcc
+"""
+
+LABEL_COVERAGE_SQL = f"""
+WITH d AS ({BUILD_CODE_DICTIONARY_SQL}),
+c AS (SELECT count(label) AS matched, count(*) - count(label) AS unmatched FROM d)
+SELECT u.mcc, u.txn_count, c.matched, c.unmatched FROM c LEFT JOIN (SELECT * FROM d WHERE label IS NULL) u ON true
+"""
+
 # Name -> reference SQL for the jobs of the same name.
 ORACLES: dict[str, str] = {
     "build_silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -717,4 +930,20 @@ ORACLES: dict[str, str] = {
     "holdings_per_customer": HOLDINGS_PER_CUSTOMER_SQL,
     "scope_report_transactions": SCOPE_REPORT_TRANSACTIONS_SQL,
     "null_profile": NULL_PROFILE_SQL,
+    "segment_mix_shares": SEGMENT_MIX_SHARES_SQL,
+    "segment_scorecard": SEGMENT_SCORECARD_SQL,
+    "revenue_at_risk": REVENUE_AT_RISK_SQL,
+    "top_distinctive_features": TOP_DISTINCTIVE_FEATURES_SQL,
+    "distinctive_feature_counts": DISTINCTIVE_FEATURE_COUNTS_SQL,
+    "category_shift_by_age": CATEGORY_SHIFT_BY_AGE_SQL,
+    "holdings_by_type": HOLDINGS_BY_TYPE_SQL,
+    "customer_numeric_summary": CUSTOMER_NUMERIC_SUMMARY_SQL,
+    "load_customer_file": LOAD_CUSTOMER_FILE_SQL,
+    "layer_row_counts": LAYER_ROW_COUNTS_SQL,
+    "validate_silver": VALIDATE_SILVER_SQL,
+    "ingest_export_files": INGEST_EXPORT_FILES_SQL,
+    "parse_report": PARSE_REPORT_SQL,
+    "extract_code_labels": EXTRACT_CODE_LABELS_SQL,
+    "build_code_dictionary": BUILD_CODE_DICTIONARY_SQL,
+    "label_coverage": LABEL_COVERAGE_SQL,
 }

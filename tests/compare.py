@@ -25,6 +25,8 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not pd.api.types.is_scalar(v):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if not isinstance(v, (list, tuple, dict)) and pd.api.types.is_scalar(v) and pd.isna(v):
         return None
     if isinstance(v, float):
