@@ -865,6 +865,72 @@ c AS (SELECT count(label) AS matched, count(*) - count(label) AS unmatched FROM
 SELECT u.mcc, u.txn_count, c.matched, c.unmatched FROM c LEFT JOIN (SELECT * FROM d WHERE label IS NULL) u ON true
 """
 
+
+# Standardised vectors of segment members with feature rows, in long form:
+# NULL -> the feature's median, then centred and divided by the population SD.
+_VECTORS = f"""
+WITH f AS ({SEGMENTED_FEATURES_SQL}),
+long AS (
+  SELECT customer_id, cluster, unnest([{", ".join(f"'{n}'" for n in _FEATURE_NAMES)}]) AS feature,
+         unnest([{", ".join(f"CAST({n} AS DOUBLE)" for n in _FEATURE_NAMES)}]) AS value
+  FROM f
+),
+imp AS (SELECT customer_id, cluster, feature,
+               coalesce(value, median(value) OVER (PARTITION BY feature)) AS x FROM long),
+z AS (SELECT customer_id, cluster, feature,
+             CASE WHEN stddev_pop(x) OVER (PARTITION BY feature) > 0
+                  THEN (x - avg(x) OVER (PARTITION BY feature)) / stddev_pop(x) OVER (PARTITION BY feature)
+                  ELSE 0.0 END AS z
+      FROM imp),
+cent AS (SELECT cluster, feature, avg(z) AS c FROM z GROUP BY 1, 2)
+"""
+
+SILHOUETTE_SCORE_SQL = _VECTORS + """,
+pairs AS (
+  SELECT a.customer_id AS i, a.cluster AS ci, b.cluster AS cj, sqrt(sum((a.z - b.z) * (a.z - b.z))) AS d
+  FROM z a JOIN z b ON a.feature = b.feature AND a.customer_id <> b.customer_id
+  GROUP BY a.customer_id, a.cluster, b.customer_id, b.cluster
+),
+per AS (SELECT i, ci, cj, avg(d) AS md FROM pairs GROUP BY 1, 2, 3),
+s AS (
+  SELECT i, max(md) FILTER (WHERE cj = ci) AS a, min(md) FILTER (WHERE cj <> ci) AS b FROM per GROUP BY i
+)
+SELECT avg(CASE WHEN a IS NULL OR b IS NULL OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END)
+         AS silhouette,
+       (SELECT count(DISTINCT customer_id) FROM z) AS customers,
+       (SELECT count(DISTINCT cluster) FROM z) AS clusters
+FROM (SELECT DISTINCT customer_id AS i FROM z) ids LEFT JOIN s USING (i)
+"""
+
+DAVIES_BOULDIN_INDEX_SQL = _VECTORS + """,
+spread AS (
+  SELECT cluster, avg(d) AS s FROM (
+    SELECT z.customer_id, z.cluster, sqrt(sum((z.z - cent.c) * (z.z - cent.c))) AS d
+    FROM z JOIN cent USING (cluster, feature) GROUP BY 1, 2) GROUP BY 1
+),
+dist AS (
+  SELECT a.cluster AS ci, b.cluster AS cj, sqrt(sum((a.c - b.c) * (a.c - b.c))) AS d
+  FROM cent a JOIN cent b ON a.feature = b.feature AND a.cluster <> b.cluster GROUP BY 1, 2
+),
+r AS (SELECT ci, max((si.s + sj.s) / d) AS r FROM dist JOIN spread si ON si.cluster = ci
+      JOIN spread sj ON sj.cluster = cj GROUP BY ci)
+SELECT CASE WHEN (SELECT count(*) FROM spread) >= 2 THEN (SELECT avg(r) FROM r) END AS davies_bouldin,
+       (SELECT count(*) FROM spread) AS clusters
+"""
+
+CALINSKI_HARABASZ_INDEX_SQL = _VECTORS + """,
+g AS (SELECT feature, avg(z) AS g FROM z GROUP BY 1),
+sizes AS (SELECT cluster, count(DISTINCT customer_id) AS n FROM z GROUP BY 1),
+b AS (SELECT sum(n * d2) AS b FROM (
+        SELECT cent.cluster, sum((cent.c - g.g) * (cent.c - g.g)) AS d2 FROM cent JOIN g USING (feature) GROUP BY 1
+      ) JOIN sizes USING (cluster)),
+w AS (SELECT sum((z.z - cent.c) * (z.z - cent.c)) AS w FROM z JOIN cent USING (cluster, feature)),
+k AS (SELECT count(*) AS k, sum(n) AS n FROM sizes)
+SELECT CASE WHEN k >= 2 AND w > 0 AND n > k THEN (b / (k - 1)) / (w / (n - k)) END AS calinski_harabasz,
+       CAST(n AS BIGINT) AS customers, CAST(k AS BIGINT) AS clusters
+FROM b, w, k
+"""
+
 # Name -> reference SQL for the jobs of the same name.
 ORACLES: dict[str, str] = {
     "build_silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -946,4 +1012,7 @@ ORACLES: dict[str, str] = {
     "extract_code_labels": EXTRACT_CODE_LABELS_SQL,
     "build_code_dictionary": BUILD_CODE_DICTIONARY_SQL,
     "label_coverage": LABEL_COVERAGE_SQL,
+    "silhouette_score": SILHOUETTE_SCORE_SQL,
+    "davies_bouldin_index": DAVIES_BOULDIN_INDEX_SQL,
+    "calinski_harabasz_index": CALINSKI_HARABASZ_INDEX_SQL,
 }
