@@ -53,9 +53,8 @@ class Settings:
     home_state: str = "ME"
     home_label: str = "In-State (Maine)"
     away_label: str = "Out-of-State"
-    # Money is summed exactly as DECIMAL(money_precision, money_scale).
+    # Money is summed exactly as whole minor units (10 ** -money_scale).
     money_scale: int = 2
-    money_precision: int = 18
     amount_edges: tuple[float, ...] = (10, 50, 100, 500, 1000)
     activity_edges: tuple[int, ...] = (10, 50, 100, 200, 500)
     expected_code_count: int = 478

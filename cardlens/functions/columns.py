@@ -53,19 +53,28 @@ def round_half_away(c: str | Column, digits: int) -> Column:
     return F.round(col_(c).cast("double") * F.lit(scale)) / F.lit(scale)
 
 
-def money(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
-    """An amount as an exact decimal, for sums that must be exact to the cent."""
-    return col_(c).cast(f"decimal({precision},{scale})")
+def minor_units(c: str | Column, scale: int = 2) -> Column:
+    """An amount as an exact count of its smallest unit (cents at scale 2), a long.
+
+    Sums of longs are exact and far cheaper than decimal sums; an amount
+    with more decimals than ``scale`` is rounded to the unit first.
+    """
+    return F.round(col_(c).cast("double") * F.lit(float(10 ** scale))).cast("long")
+
+
+def from_minor_units(c: str | Column, scale: int = 2) -> Column:
+    """A count of minor units back as a double amount (correctly rounded)."""
+    return col_(c).cast("double") / F.lit(float(10 ** scale))
 
 
-def exact_sum(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
+def exact_sum(c: str | Column, scale: int = 2) -> Column:
     """Sum of amounts, exact at the money scale, returned as a double."""
-    return F.sum(money(c, precision, scale)).cast("double")
+    return from_minor_units(F.sum(minor_units(c, scale)), scale)
 
 
-def mean_of_money(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
-    """Exact decimal sum over the count, as a double (unrounded)."""
-    return F.try_divide(exact_sum(c, precision, scale), F.count(col_(c)).cast("double"))
+def mean_of_money(c: str | Column, scale: int = 2) -> Column:
+    """Exact sum over the count, as a double (unrounded)."""
+    return F.try_divide(exact_sum(c, scale), F.count(col_(c)).cast("double"))
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -82,7 +91,9 @@ def lenient_amount(c: str | Column) -> Column:
 def lenient_date(c: str | Column) -> Column:
     """Date text written yyyy-mm-dd or yyyy/mm/dd as a date, else NULL."""
     c = col_(c)
-    return F.try_to_date(F.when(c.rlike(DATE_PATTERN), F.translate(c, "/", "-")), "yyyy-MM-dd")
+    # The pattern admits only yyyy-mm-dd shapes, so the fast string-to-date
+    # cast applies; impossible dates such as 2025-02-30 become NULL.
+    return F.when(c.rlike(DATE_PATTERN), F.translate(c, "/", "-")).try_cast("date")
 
 
 def lenient_int(c: str | Column) -> Column:

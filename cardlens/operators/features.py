@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS, Settings
 from cardlens.functions.columns import (
-    indicator, is_weekend, money, round_half_away, safe_ratio,
+    from_minor_units, indicator, is_weekend, minor_units, round_half_away, safe_ratio,
 )
 from cardlens.operators.codes import with_category
 
@@ -63,13 +63,12 @@ def customer_aggregates(rows: DataFrame, mart: DataFrame,
                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One fused aggregation per customer id (NULL id is one group).
 
-    Produces exact decimal spend totals per category and per month, counts,
+    Produces exact spend totals (in minor units) per category and per month, counts,
     distinct active days per month (a set of at most 31 dates each), the
     exact median and the sample deviation.
     """
-    p, s = settings.money_precision, settings.money_scale
     tagged = with_category(rows, mart, settings.default_category, settings)
-    amt = money("amount", p, s)
+    amt = minor_units("amount", settings.money_scale)
     month = _month_key()
     aggs = [
         F.sum(amt).alias("_total"),
@@ -93,7 +92,7 @@ def customer_aggregates(rows: DataFrame, mart: DataFrame,
 
 
 def spend_columns(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
-    total = F.col("_total").cast("double")
+    total = from_minor_units("_total", settings.money_scale)
     return [
         total.alias("total_spend"),
         F.col("_rows").cast("long").alias("transaction_count"),
@@ -107,17 +106,19 @@ def spend_columns(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
 
 def share_columns(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
     return [
-        F.coalesce(round_half_away(safe_ratio(F.col(f"_cat{i}"), F.col("_total")), 4), F.lit(0.0))
+        F.coalesce(round_half_away(safe_ratio(from_minor_units(f"_cat{i}", settings.money_scale),
+                                              from_minor_units("_total", settings.money_scale)), 4), F.lit(0.0))
         .alias(f"{prefix}_share")
         for i, (_, prefix) in enumerate(settings.categories)
     ]
 
 
-def _month_ratio(later: str, earlier: str, kind: str) -> Column:
+def _month_ratio(later: str, earlier: str, kind: str, scale: int = 2) -> Column:
     """Later month's value over the earlier month's, NULL when either is empty."""
     def value(tag: str) -> Column:
         den = F.col(f"_{tag}_days") if kind == "daily" else F.col(f"_{tag}_rows")
-        return F.when(F.col(f"_{tag}_rows") > 0, safe_ratio(F.col(f"_{tag}_spend"), den))
+        spend = from_minor_units(f"_{tag}_spend", scale)
+        return F.when(F.col(f"_{tag}_rows") > 0, safe_ratio(spend, den))
 
     return round_half_away(F.try_divide(value(later), value(earlier)), 4)
 
@@ -127,15 +128,15 @@ def temporal_columns(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
     return [
         round_half_away(safe_ratio(F.col("_weekend"), F.col("_rows")), 4).alias("weekend_share"),
         round_half_away(F.col("_rows").cast("double") / weeks, 2).alias("avg_transactions_per_week"),
-        _month_ratio("m1", "m0", "daily").alias("dec_to_nov_daily_spend_ratio"),
-        _month_ratio("m2", "m1", "daily").alias("jan_to_dec_daily_spend_ratio"),
+        _month_ratio("m1", "m0", "daily", settings.money_scale).alias("dec_to_nov_daily_spend_ratio"),
+        _month_ratio("m2", "m1", "daily", settings.money_scale).alias("jan_to_dec_daily_spend_ratio"),
     ]
 
 
 def trend_columns(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
     return [
-        _month_ratio("m1", "m0", "mean").alias("dec_to_nov_avg_amount_ratio"),
-        _month_ratio("m2", "m1", "mean").alias("jan_to_dec_avg_amount_ratio"),
+        _month_ratio("m1", "m0", "mean", settings.money_scale).alias("dec_to_nov_avg_amount_ratio"),
+        _month_ratio("m2", "m1", "mean", settings.money_scale).alias("jan_to_dec_avg_amount_ratio"),
     ]
 
 
@@ -144,7 +145,7 @@ def merchant_features(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
     A NULL merchant is a group but not a unique merchant.
     """
-    amt = money("amount", settings.money_precision, settings.money_scale)
+    amt = minor_units("amount", settings.money_scale)
     groups = rows.groupBy("customer_id", "merchant").agg(
         F.count(F.lit(1)).alias("v"), F.sum(amt).alias("s")
     )
@@ -160,7 +161,8 @@ def merchant_features(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     return per_customer.select(
         "customer_id",
         F.col("unique_merchants").cast("long"),
-        round_half_away(safe_ratio(F.col("_max_s"), F.col("_sum_s")), 4).alias("top_merchant_share"),
+        round_half_away(safe_ratio(from_minor_units("_max_s", settings.money_scale),
+                                   from_minor_units("_sum_s", settings.money_scale)), 4).alias("top_merchant_share"),
         round_half_away(safe_ratio(F.col("_repeat_groups"), F.col("_groups")), 4).alias("repeat_merchant_rate"),
         round_half_away(safe_ratio(F.col("_repeat_visits"), F.col("_visits")), 4).alias("repeat_transaction_rate"),
         round_half_away(safe_ratio(F.col("_visits"), F.col("_groups")), 2).alias("avg_visits_per_merchant"),

@@ -116,7 +116,7 @@ def reconcile_report_totals(reports: Mapping[str, tuple[DataFrame, str, str]], s
     """
     scope = scoped.agg(
         F.count(F.lit(1)).alias("scope_count"),
-        exact_sum("amount", settings.money_precision, settings.money_scale).alias("scope_spend"),
+        exact_sum("amount", settings.money_scale).alias("scope_spend"),
     )
     parts = []
     for name, (frame, count_col, spend_col) in reports.items():

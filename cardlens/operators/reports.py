@@ -1,7 +1,7 @@
 """Spending reports over the report scope (segmented customers, report window).
 
 Each report is one grouped aggregation over the scoped fact rows with
-map-side partial aggregation; spend is summed as an exact decimal and
+map-side partial aggregation; spend is summed exactly in minor units and
 rounded half away from zero only at the end.
 """
 
@@ -19,14 +19,12 @@ from cardlens.operators.codes import with_category
 
 def spend_total(settings: Settings = DEFAULT_SETTINGS) -> Column:
     """Exact spend of the group, rounded to the money scale."""
-    return round_half_away(
-        exact_sum("amount", settings.money_precision, settings.money_scale), settings.money_scale
-    )
+    return round_half_away(exact_sum("amount", settings.money_scale), settings.money_scale)
 
 
 def spend_mean(settings: Settings = DEFAULT_SETTINGS) -> Column:
     """Exact spend over the row count, rounded to the money scale."""
-    total = exact_sum("amount", settings.money_precision, settings.money_scale)
+    total = exact_sum("amount", settings.money_scale)
     return round_half_away(F.try_divide(total, F.count(F.lit(1)).cast("double")), settings.money_scale)
 
 

@@ -107,7 +107,7 @@ def customer_activity(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS,
     The mean is rounded to 2 decimals for the report and left unrounded when
     it feeds cohort comparisons.
     """
-    total = exact_sum("amount", settings.money_precision, settings.money_scale)
+    total = exact_sum("amount", settings.money_scale)
     mean = F.try_divide(total, F.count(F.lit(1)).cast("double"))
     return silver.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("txn_count"),

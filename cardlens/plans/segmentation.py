@@ -11,7 +11,7 @@ from cardlens.operators import clustering
 from cardlens.operators.features import FEATURE_COLUMNS
 from cardlens.operators.segments import segment_profiles
 from cardlens.plans.layers import Layers
-from cardlens.plans.workspace import new_folder
+from cardlens.plans.workspace import new_folder, write_and_reload
 
 SEED = 42
 
@@ -21,25 +21,25 @@ def _layers(spark: SparkSession, root: str) -> Layers:
 
 
 def population_vectors(layers: Layers, columns: Sequence[str] = FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """The clustering population (features) and its standardised vectors, checkpointed.
+    """The clustering population (features) and its standardised vectors.
 
-    Vectors are reused by every fit of a sweep, so they are written once to
-    the checkpoint folder instead of being recomputed from the fact table.
+    Both are reused by every fit of a sweep, so they are written once as
+    Parquet below the checkpoint folder instead of being recomputed from the
+    fact table.
     """
-    population = layers.customer_features.join(
-        clustering.select_population(layers.customer_features).select("customer_id"), "customer_id", "left_semi"
-    ).checkpoint(eager=True)
+    features = write_and_reload(layers.customer_features, "features")
+    population = write_and_reload(clustering.select_population(features), "population")
     scaler = clustering.fit_scaler(population, columns)
-    vectors = clustering.standardize(population, scaler).checkpoint(eager=True)
+    vectors = write_and_reload(clustering.standardize(population, scaler), "vectors")
     return population, vectors
 
 
 def labelled_vectors(layers: Layers, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Vectors of segment members that have feature rows, with the given cluster labels."""
     members = layers.segment_members.select("customer_id", "cluster")
-    feats = layers.customer_features.join(members, "customer_id", "inner").checkpoint(eager=True)
+    feats = write_and_reload(layers.customer_features.join(members, "customer_id", "inner"), "labelled")
     scaler = clustering.fit_scaler(feats, columns)
-    return clustering.standardize(feats, scaler, keep=("customer_id", "cluster")).checkpoint(eager=True)
+    return write_and_reload(clustering.standardize(feats, scaler, keep=("customer_id", "cluster")), "vectors")
 
 
 def select_cluster_population(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def distinctive_feature_counts(spark: SparkSession, root: str) -> DataFrame:
 def _evaluate(population: DataFrame, vectors: DataFrame, k: int, dims: int,
               columns: Sequence[str]) -> dict:
     model = clustering.fit_kmeans(vectors, k, SEED)
-    assigned = clustering.assign(model, vectors).checkpoint(eager=True)
+    assigned = write_and_reload(clustering.assign(model, vectors), "assigned")
     sil = clustering.silhouette(assigned, "cluster").first()
     db = clustering.davies_bouldin(assigned, "cluster", dims).first()
     ch = clustering.calinski_harabasz(assigned, "cluster", dims).first()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceError(RuntimeError):
@@ -32,3 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/cardlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_reload(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint but stores columnar files, so the
+    table is computed once and later scans read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

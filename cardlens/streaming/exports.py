@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from cardlens.config import DEFAULT_SETTINGS, Settings
-from cardlens.functions.columns import money, round_half_away
+from cardlens.functions.columns import from_minor_units, minor_units, round_half_away
 from cardlens.operators.clean import clean_transactions, scope_transactions
 from cardlens.operators.codes import with_category
 from cardlens.sources.schemas import TRANSACTION_FIELDS
@@ -87,8 +87,9 @@ def stream_daily_spend(spark: SparkSession, landing: str, out: str, files_per_ba
     silver = clean_transactions(read_exports(spark, landing, files_per_batch))
     agg = silver.groupBy("txn_date").agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum(money("amount", settings.money_precision, settings.money_scale)).alias("_spend"),
-    ).select("txn_date", "count", round_half_away(F.col("_spend").cast("double"), 2).alias("total_amount"))
+        F.sum(minor_units("amount", settings.money_scale)).alias("_spend"),
+    ).select("txn_date", "count",
+             round_half_away(from_minor_units("_spend", settings.money_scale), 2).alias("total_amount"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_versions(out))
     _run(writer, f"{out}/_checkpoint")
     return read_latest_version(spark, out).orderBy(F.col("txn_date").asc_nulls_last())
@@ -102,9 +103,9 @@ def stream_category_spend(spark: SparkSession, landing: str, segments: DataFrame
     tagged = with_category(scoped, mart, settings.unknown_category, settings)
     agg = tagged.groupBy("txn_date", "category").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(money("amount", settings.money_precision, settings.money_scale)).alias("_spend"),
+        F.sum(minor_units("amount", settings.money_scale)).alias("_spend"),
     ).select("txn_date", "category", "transaction_count",
-             round_half_away(F.col("_spend").cast("double"), 2).alias("total_spend"))
+             round_half_away(from_minor_units("_spend", settings.money_scale), 2).alias("total_spend"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_versions(out))
     _run(writer, f"{out}/_checkpoint")
     return read_latest_version(spark, out).orderBy("txn_date", "category")
@@ -139,9 +140,10 @@ def stream_customer_totals(spark: SparkSession, landing: str, out: str, files_pe
     silver = clean_transactions(read_exports(spark, landing, files_per_batch))
     agg = silver.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.sum(money("amount", settings.money_precision, settings.money_scale)).alias("_spend"),
+        F.sum(minor_units("amount", settings.money_scale)).alias("_spend"),
         F.max("txn_date").alias("last_txn_date"),
-    ).select("customer_id", "txn_count", F.col("_spend").cast("double").alias("total_spend"), "last_txn_date")
+    ).select("customer_id", "txn_count", from_minor_units("_spend", settings.money_scale).alias("total_spend"),
+             "last_txn_date")
     writer = agg.writeStream.outputMode("update").foreachBatch(_append_changes(out))
     _run(writer, f"{out}/_checkpoint")
     return read_latest_rows(spark, out, "customer_id").orderBy(F.col("customer_id").asc_nulls_last())
