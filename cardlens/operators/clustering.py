@@ -20,6 +20,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from cardlens.operators.distributions import exact_quantiles
 from cardlens.operators.features import FEATURE_COLUMNS
 from cardlens.operators.segments import segment_profiles
 
@@ -103,13 +104,15 @@ class Scaler:
 def fit_scaler(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> Scaler:
     """Medians, then mean and population deviation of the imputed values.
 
-    Two aggregations over the population; the exact median holds one entry
-    per distinct value, and every feature is rounded or integral, so that map
-    is bounded by the feature's value range rather than by the row count.
+    Exact medians come from the bracketed distributed quantiles (no feature
+    is ever gathered whole); the moments are one more aggregation.
     """
     columns = tuple(columns)
-    med_row = df.agg(*[F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)]).first()
-    medians = tuple(med_row[f"m{i}"] for i in range(len(columns)))
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("series"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("p")).select("p.*")
+    found = {r.series: r.value for r in exact_quantiles(stacked, [0.5]).collect()}
+    medians = tuple(found.get(c) for c in columns)
     imputed = [F.coalesce(F.col(c).cast("double"), F.lit(m if m is not None else 0.0)) for c, m in zip(columns, medians)]
     mom = df.agg(
         *[F.avg(v).alias(f"a{i}") for i, v in enumerate(imputed)],

@@ -12,6 +12,7 @@ from cardlens.functions.columns import (
     day_name, day_number, exact_sum, hour_of, is_weekend, month_name, round_half_away,
 )
 from cardlens.operators.codes import with_category
+from cardlens.operators.distributions import exact_quantiles
 from cardlens.operators.reports import spend_mean, spend_total
 
 
@@ -40,12 +41,21 @@ def transaction_overview(silver: DataFrame) -> DataFrame:
 
 
 def amount_summary(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Minimum, maximum, mean and exact median amount, each to 2 decimals."""
-    return silver.agg(
+    """Minimum, maximum, mean and exact median amount, each to 2 decimals.
+
+    The median comes from the bracketed distributed quantiles, so the
+    amounts are never gathered in one task.
+    """
+    stats = silver.agg(
         round_half_away(F.min("amount"), 2).alias("min_amount"),
         round_half_away(F.max("amount"), 2).alias("max_amount"),
         spend_mean(settings).alias("avg_amount"),
-        round_half_away(F.median("amount"), 2).alias("median_amount"),
+    )
+    median = exact_quantiles(silver.select(F.lit("amount").alias("series"), F.col("amount").alias("value")), [0.5])
+    one = F.lit(1)
+    # Both sides are single rows; the left join keeps the statistics when no amount exists.
+    return stats.withColumn("_k", one).join(median.withColumn("_k", one), "_k", "left").select(
+        "min_amount", "max_amount", "avg_amount", round_half_away("value", 2).alias("median_amount")
     )
 
 

@@ -931,6 +931,26 @@ SELECT CASE WHEN k >= 2 AND w > 0 AND n > k THEN (b / (k - 1)) / (w / (n - k)) E
 FROM b, w, k
 """
 
+
+BOX_SUMMARIES_SQL = f"""
+WITH silver AS ({SILVER_TRANSACTIONS_SQL}), cust AS ({SILVER_CUSTOMERS_SQL}),
+act AS (SELECT customer_id, count(*) AS n,
+               CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS mean FROM silver GROUP BY 1),
+v AS (
+  SELECT 'age' AS series, CAST(age AS DOUBLE) AS value FROM cust WHERE age IS NOT NULL AND age <> 0
+  UNION ALL SELECT 'tenure_years', CAST(tenure_years AS DOUBLE) FROM cust WHERE tenure_years IS NOT NULL
+  UNION ALL SELECT 'txn_count', CAST(n AS DOUBLE) FROM act
+  UNION ALL SELECT 'avg_amount', mean FROM act
+),
+q AS (SELECT series, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM v GROUP BY 1)
+SELECT q.series, q1, median, q3,
+       min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM v JOIN q USING (series) GROUP BY q.series, q1, median, q3
+"""
+
 # Name -> reference SQL for the jobs of the same name.
 ORACLES: dict[str, str] = {
     "build_silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -1015,4 +1035,5 @@ ORACLES: dict[str, str] = {
     "silhouette_score": SILHOUETTE_SCORE_SQL,
     "davies_bouldin_index": DAVIES_BOULDIN_INDEX_SQL,
     "calinski_harabasz_index": CALINSKI_HARABASZ_INDEX_SQL,
+    "box_summaries": BOX_SUMMARIES_SQL,
 }

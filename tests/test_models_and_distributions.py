@@ -146,3 +146,17 @@ def test_approximate_reach_close_to_exact(spark, sf001):
             assert r.approx_customers == want
         else:
             assert abs(r.approx_customers - want) <= 0.05 * want
+
+
+def test_exact_quantiles_match_numpy_with_ties_and_tiny_series(spark):
+    rng = np.random.default_rng(11)
+    cont = rng.normal(size=3000)
+    ties = rng.integers(0, 5, size=2000).astype(float)
+    rows = [("cont", float(x)) for x in cont] + [("ties", float(x)) for x in ties] + [("one", 7.0)]
+    rows += [("two", 1.0), ("two", 4.0)]
+    df = spark.createDataFrame(rows, "series string, value double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {(r.series, r.p): r.value for r in distributions.exact_quantiles(df, probs, accuracy=100).collect()}
+    for name, data in (("cont", cont), ("ties", ties), ("one", np.array([7.0])), ("two", np.array([1.0, 4.0]))):
+        for p in probs:
+            assert got[(name, p)] == pytest.approx(float(np.quantile(data, p)), abs=1e-12), (name, p)
