@@ -951,6 +951,45 @@ SELECT q.series, q1, median, q3,
 FROM v JOIN q USING (series) GROUP BY q.series, q1, median, q3
 """
 
+
+_HISTOGRAM_SERIES = f"""
+WITH silver AS ({SILVER_TRANSACTIONS_SQL}), cust AS ({SILVER_CUSTOMERS_SQL}),
+act AS (SELECT customer_id, count(*) AS n,
+               CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS mean FROM silver GROUP BY 1),
+v AS (
+  SELECT 'age' AS series, CAST(age AS DOUBLE) AS value FROM cust WHERE age IS NOT NULL AND age <> 0
+  UNION ALL SELECT 'tenure_years', CAST(tenure_years AS DOUBLE) FROM cust
+            WHERE tenure_years IS NOT NULL AND tenure_years <> 0
+  UNION ALL SELECT 'amount_under_500', amount FROM silver WHERE amount < 500
+  UNION ALL SELECT 'txn_count', CAST(n AS DOUBLE) FROM act
+  UNION ALL SELECT 'txn_count_under_500', CAST(n AS DOUBLE) FROM act WHERE n < 500
+  UNION ALL SELECT 'avg_amount_under_200', mean FROM act WHERE mean < 200
+)
+"""
+
+VALUE_HISTOGRAMS_SQL = _HISTOGRAM_SERIES + """,
+st AS (SELECT series, min(value) AS lo, (max(value) - min(value)) / 50.0 AS w FROM v GROUP BY 1),
+b AS (SELECT v.series, CASE WHEN st.w = 0 THEN 1 ELSE least(CAST(floor((value - lo) / w) AS INTEGER) + 1, 50) END AS bin
+      FROM v JOIN st USING (series)),
+c AS (SELECT series, bin, count(*) AS n FROM b GROUP BY 1, 2),
+grid AS (SELECT series, lo, w, CAST(unnest(range(1, 51)) AS INTEGER) AS bin FROM st)
+SELECT g.series, g.bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bin * g.w AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM grid g LEFT JOIN c USING (series, bin)
+"""
+
+DENSITY_CURVES_SQL = _HISTOGRAM_SERIES + """,
+st AS (SELECT series, count(*) AS n, stddev_samp(value) AS sd, min(value) AS lo, max(value) AS hi FROM v GROUP BY 1
+       HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM st),
+grid AS (SELECT series, n, h, CAST(p AS INTEGER) AS point, lo + (p - 1) * (hi - lo) / 199.0 AS x
+         FROM h, LATERAL (SELECT unnest(range(1, 201)) AS p)),
+w AS (SELECT series, value, count(*) AS w FROM v GROUP BY 1, 2)
+SELECT g.series, g.point, g.x,
+       sum(w.w * exp(-0.5 * ((g.x - w.value) / g.h) * ((g.x - w.value) / g.h)) / sqrt(2 * pi())) / (g.n * g.h) AS density
+FROM grid g JOIN w USING (series) GROUP BY g.series, g.point, g.x, g.n, g.h
+"""
+
 # Name -> reference SQL for the jobs of the same name.
 ORACLES: dict[str, str] = {
     "build_silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -1036,4 +1075,6 @@ ORACLES: dict[str, str] = {
     "davies_bouldin_index": DAVIES_BOULDIN_INDEX_SQL,
     "calinski_harabasz_index": CALINSKI_HARABASZ_INDEX_SQL,
     "box_summaries": BOX_SUMMARIES_SQL,
+    "value_histograms": VALUE_HISTOGRAMS_SQL,
+    "density_curves": DENSITY_CURVES_SQL,
 }
