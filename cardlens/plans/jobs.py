@@ -8,6 +8,8 @@ write tables write them below the session's checkpoint folder (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
@@ -17,10 +19,14 @@ from cardlens.operators import (
 )
 from cardlens.plans import extracts, rebuild, sampling
 from cardlens.plans.layers import Layers
-from cardlens.plans.workspace import new_folder
+from cardlens.plans.workspace import new_folder, publish, write_and_reload
+from cardlens.sources.schemas import TRANSACTION_FIELDS
 from cardlens.sources import export_text
 
 
+log = logging.getLogger(__name__)
+
+
 def _layers(spark: SparkSession, root: str) -> Layers:
     return Layers(spark, root, DEFAULT_SETTINGS)
 
@@ -28,18 +34,36 @@ def _layers(spark: SparkSession, root: str) -> Layers:
 # Cleaning -----------------------------------------------------------------
 
 def build_silver_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Typed silver transactions (positive amounts, padded codes, lenient dates)."""
-    return _layers(spark, root).silver_transactions
+    """Typed silver transactions (positive amounts, padded codes, lenient dates).
+
+    Writes the silver table partitioned by transaction date and logs the
+    bronze and silver row counts and the rows removed.
+    """
+    layers = _layers(spark, root)
+    table = publish(layers.silver_transactions, "silver-transactions", "txn_date")
+    bronze, silver = layers.bronze_transactions.count(), table.count()
+    log.info("silver transactions: %d bronze rows, %d silver rows, %d removed", bronze, silver, bronze - silver)
+    return table
 
 
 def build_silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    """One typed row per unambiguous customer id."""
-    return _layers(spark, root).silver_customers
+    """One typed row per unambiguous customer id; writes the silver table and logs
+    how many rows were removed for missing or repeated ids."""
+    layers = _layers(spark, root)
+    table = publish(layers.silver_customers, "silver-customers")
+    counts = layers.bronze_customers.agg(
+        F.count_if(F.col("customer_id").isNull() | (F.col("customer_id") == "")).alias("missing"),
+        F.count(F.lit(1)).alias("rows"),
+    ).first()
+    kept = table.count()
+    log.info("silver customers: %d kept, %d without id, %d with a repeated id",
+             kept, counts["missing"], counts["rows"] - counts["missing"] - kept)
+    return table
 
 
 def clean_code_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Padded codes, typed counts, 'Unknown' for missing labels."""
-    return _layers(spark, root).code_dictionary
+    """Padded codes, typed counts, 'Unknown' for missing labels; writes the silver dictionary."""
+    return publish(_layers(spark, root).code_dictionary, "silver-mcc-mapping")
 
 
 def scope_report_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -82,9 +106,12 @@ def build_code_dictionary(spark: SparkSession, root: str) -> DataFrame:
     tables = layers.tables
     frequency = codes.code_frequency(layers.bronze_transactions)
     mined = codes.extract_code_labels(tables.code_page_text(), tables.code_page_rows())
-    return codes.label_codes(frequency, mined, tables.label_overrides(), layers.settings).orderBy(
-        F.col("txn_count").desc(), "mcc"
-    )
+    labeled = publish(codes.label_codes(frequency, mined, tables.label_overrides(), layers.settings),
+                      "bronze-mcc-mapping")
+    coverage = labeled.agg(F.count("label").alias("matched"), F.count_if(F.col("label").isNull()).alias("unmatched"))
+    row = coverage.first()
+    log.info("code dictionary: %d codes labelled, %d unlabelled", row["matched"], row["unmatched"])
+    return labeled.orderBy(F.col("txn_count").desc(), "mcc")
 
 
 def label_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -93,15 +120,15 @@ def label_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_category_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Every dictionary code with its spending category (default 'Other')."""
-    return _layers(spark, root).category_mart.orderBy("mcc")
+    """Every dictionary code with its spending category (default 'Other'); writes the gold table."""
+    return publish(_layers(spark, root).category_mart, "gold-mcc-categories").orderBy("mcc")
 
 
 # Features ------------------------------------------------------------------
 
 def build_customer_features(spark: SparkSession, root: str) -> DataFrame:
-    """The gold 55-feature profile per known, active customer."""
-    return _layers(spark, root).customer_features
+    """The gold 55-feature profile per known, active customer; writes the gold table."""
+    return publish(_layers(spark, root).customer_features, "gold-customer-features")
 
 
 def customer_spend_features(spark: SparkSession, root: str) -> DataFrame:
@@ -243,10 +270,23 @@ def revenue_at_risk(spark: SparkSession, root: str) -> DataFrame:
 # Ingest ----------------------------------------------------------------------
 
 def ingest_export_files(spark: SparkSession, root: str) -> DataFrame:
-    """Raw export lines repaired into 14-field bronze rows (accepted lines only)."""
+    """Raw export lines repaired into 14-field bronze rows (accepted lines only).
+
+    Writes the bronze table, keeps rejected lines with their ids as a side
+    table, and writes and logs the parse report.
+    """
     lines = _layers(spark, root).tables.export_lines()
-    accepted, _ = export_text.ingest_export_lines(lines)
-    return accepted
+    out = new_folder(spark, "ingest")
+    classified = write_and_reload(export_text.repair_export_lines(lines), "ingest-lines")
+    accepted = classified.where(F.col("status") == "accepted").select("line_id", *TRANSACTION_FIELDS)
+    classified.where(F.col("status") == "rejected").select("line_id", F.col("stripped").alias("line")).write.mode(
+        "overwrite").parquet(f"{out}/rejected")
+    report = export_text.parse_report(lines)
+    report.write.mode("overwrite").parquet(f"{out}/parse_report")
+    row = spark.read.parquet(f"{out}/parse_report").first()
+    log.info("ingest: %d lines parsed, %d failed (%.4f%%)", row["parsed"], row["failed"], row["failure_pct"])
+    accepted.write.mode("overwrite").parquet(f"{out}/bronze_transactions")
+    return spark.read.parquet(f"{out}/bronze_transactions")
 
 
 def parse_report(spark: SparkSession, root: str) -> DataFrame:
@@ -461,8 +501,8 @@ def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_customer_file(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze customers: blank rows dropped, 25 contract columns in order."""
-    return _layers(spark, root).bronze_customers
+    """Bronze customers: blank rows dropped, 25 contract columns in order; writes the bronze table."""
+    return publish(_layers(spark, root).bronze_customers, "bronze-customers")
 
 
 # Approximate aggregates --------------------------------------------------------

@@ -44,3 +44,19 @@ def write_and_reload(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def publish(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint folder; return the table.
+
+    With ``partition_by`` the table is stored in one folder per value of that
+    column, so date filters prune whole folders.  The returned DataFrame reads
+    the written files, with the columns in their original order.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
