@@ -1,10 +1,12 @@
 """Incremental refresh of the gold feature table from newly arrived export files.
 
-Each micro-batch (one export file by default) is cleaned and appended to a
-silver table kept by batch id; the customers it touched are recomputed from
-all of their silver rows so far and appended to the feature change log.  The
-current feature table is the newest row per customer.  Replaying a batch
-after a restart overwrites its own folders, so nothing is counted twice.
+Each micro-batch (one export file by default) is recorded in a log of
+processed export files, cleaned and appended to a silver table kept by batch
+id and customer bucket; the customers it touched are recomputed from all of
+their silver rows so far, reading only their buckets, and appended to the
+feature change log.  The current feature table is the newest row per
+customer.  Replaying a batch after a restart overwrites its own folders, so
+nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -17,18 +19,26 @@ from cardlens.operators.features import customer_features
 from cardlens.streaming.exports import _run, read_exports, read_latest_rows
 
 
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.coalesce(F.col("customer_id"), F.lit(""))), F.lit(buckets)).cast("int")
+
+
 def incremental_customer_features(spark: SparkSession, landing: str, customers: DataFrame, mart: DataFrame,
-                                  out: str, files_per_batch: int = 1,
+                                  out: str, files_per_batch: int = 1, buckets: int = 16,
                                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Refresh features of customers touched by each arriving export file; returns the table."""
     silver_path = f"{out}/silver"
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        rows = clean_transactions(batch)
-        rows.write.mode("overwrite").parquet(f"{silver_path}/b={epoch:012d}")
-        touched = rows.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        history = spark.read.parquet(silver_path).where(F.col("b") <= epoch).drop("b")
-        mine = history.join(touched, "customer_id", "left_semi")
+        batch.select("export_file").distinct().withColumn("batch", F.lit(epoch).cast("long")).write.mode(
+            "overwrite").parquet(f"{out}/processed_files/b={epoch:012d}")
+        rows = clean_transactions(batch).withColumn("bucket", _bucket(buckets))
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{silver_path}/b={epoch:012d}")
+        touched = rows.select("customer_id", "bucket").where(F.col("customer_id").isNotNull()).distinct()
+        # At most `buckets` values: the folders the refresh has to read.
+        hit = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        history = spark.read.parquet(silver_path).where((F.col("b") <= epoch) & F.col("bucket").isin(hit))
+        mine = history.join(touched.select("customer_id"), "customer_id", "left_semi").drop("b", "bucket")
         fresh = customer_features(mine, customers, mart, settings)
         fresh.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
             f"{out}/changes/e={epoch:012d}"
