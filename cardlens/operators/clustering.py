@@ -20,6 +20,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from cardlens.plans.broadcast import with_one_row
 from cardlens.operators.distributions import exact_quantiles
 from cardlens.operators.features import FEATURE_COLUMNS
 from cardlens.operators.segments import segment_profiles
@@ -73,8 +74,7 @@ def select_population(features: DataFrame, rule: OutlierRule = OutlierRule()) ->
         F.percentile_approx(F.col(c).cast("double"), rule.quantile, rule.accuracy).alias(f"_cap_{c}")
         for c in rule.columns
     ])
-    # limits is a single row of thresholds.
-    joined = candidates.join(F.broadcast(limits), how="cross")
+    joined = with_one_row(candidates, limits)
     keep = F.lit(True)
     for c in rule.columns:
         keep = keep & ~(F.col(c).cast("double") > F.col(f"_cap_{c}"))
@@ -216,7 +216,7 @@ def silhouette(vectors: DataFrame, label: str = "cluster", block_size: int = 204
     )
     clusters = keyed.agg(F.count_distinct("_label").alias("clusters"))
     scored = per_x.agg(F.avg(s).alias("silhouette"), F.count(F.lit(1)).alias("customers"))
-    return scored.crossJoin(clusters).select("silhouette", "customers", "clusters")
+    return with_one_row(scored, clusters).select("silhouette", "customers", "clusters")
 
 
 def davies_bouldin(vectors: DataFrame, label: str = "cluster", dims: int | None = None) -> DataFrame:
@@ -236,7 +236,7 @@ def davies_bouldin(vectors: DataFrame, label: str = "cluster", dims: int | None
     worst = pairs.groupBy("ci").agg(F.max("r").alias("r"))
     k = cent.agg(F.count(F.lit(1)).alias("clusters"))
     db = worst.agg(F.avg("r").alias("davies_bouldin"))
-    return db.crossJoin(k).select(
+    return with_one_row(db, k).select(
         F.when(F.col("clusters") >= 2, F.col("davies_bouldin")).alias("davies_bouldin"), "clusters"
     )
 
@@ -252,12 +252,12 @@ def calinski_harabasz(vectors: DataFrame, label: str = "cluster", dims: int | No
     within = vectors.join(F.broadcast(cent.select(label, "c")), label).agg(
         F.sum(squared_distance(F.col("v"), F.col("c"))).alias("w")
     )
-    between = cent.crossJoin(overall).agg(
+    between = with_one_row(cent, overall).agg(
         F.sum(F.col("n") * squared_distance(F.col("c"), F.col("g"))).alias("b"),
         F.count(F.lit(1)).alias("clusters"),
         F.first("customers").alias("customers"),
     )
-    joined = between.crossJoin(within)
+    joined = with_one_row(between, within)
     k, n = F.col("clusters"), F.col("customers")
     ch = F.when((k >= 2) & (F.col("w") > 0) & (n > k),
                 (F.col("b") / (k - 1)) / (F.col("w") / (n - k)))

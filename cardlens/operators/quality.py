@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from cardlens.plans.broadcast import with_one_row
 from cardlens.config import DEFAULT_SETTINGS, Settings
 from cardlens.functions.columns import exact_sum
 
@@ -89,8 +90,7 @@ def layer_row_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
     for name, (bronze, silver) in pairs.items():
         b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
         s = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-        # Two one-row counts side by side.
-        frames.append(b.crossJoin(s).select(F.lit(name).alias("table_name"), "bronze_rows", "silver_rows"))
+        frames.append(with_one_row(b, s).select(F.lit(name).alias("table_name"), "bronze_rows", "silver_rows"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -129,8 +129,7 @@ def reconcile_report_totals(reports: Mapping[str, tuple[DataFrame, str, str]], s
     summed = parts[0]
     for p in parts[1:]:
         summed = summed.unionByName(p)
-    # scope is a single row shared by every report row.
-    joined = summed.crossJoin(scope)
+    joined = with_one_row(summed, scope)
     matches = (F.col("report_count") == F.col("scope_count")) & (
         F.abs(F.col("report_spend") - F.col("scope_spend")) < F.lit(0.005) * F.col("_rows")
     )

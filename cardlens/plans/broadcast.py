@@ -17,3 +17,12 @@ def bounded_broadcast(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     limit = settings.broadcast_row_limit
     probe = df.limit(limit + 1).count()
     return F.broadcast(df) if probe <= limit else df
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a single-row frame (a global aggregate) to every row.
+
+    ``one_row`` must be the result of a global aggregation, which always has
+    exactly one row, so the join never multiplies ``df``; it is broadcast.
+    """
+    return df.join(F.broadcast(one_row), how="cross")

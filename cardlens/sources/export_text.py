@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from cardlens.plans.broadcast import with_one_row
 from cardlens.functions.columns import empty_to_null, round_half_away, strip
 from cardlens.sources.schemas import TRANSACTION_FIELDS
 
@@ -128,8 +129,7 @@ def parse_report(lines: DataFrame, line_col: str = "line", id_col: str = "line_i
     pct = F.when(total == 0, F.lit(0.0)).otherwise(
         round_half_away(F.col("failed").cast("double") / total.cast("double") * F.lit(100.0), 4)
     )
-    # Both sides are single-row aggregates, so this join pairs one row with one.
-    return counts.crossJoin(first).select(
+    return with_one_row(counts, first).select(
         "parsed",
         "failed",
         pct.alias("failure_pct"),
