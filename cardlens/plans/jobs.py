@@ -281,7 +281,7 @@ def ingest_export_files(spark: SparkSession, root: str) -> DataFrame:
     accepted = classified.where(F.col("status") == "accepted").select("line_id", *TRANSACTION_FIELDS)
     classified.where(F.col("status") == "rejected").select("line_id", F.col("stripped").alias("line")).write.mode(
         "overwrite").parquet(f"{out}/rejected")
-    report = export_text.parse_report(lines)
+    report = export_text.summarize_repair(classified)
     report.write.mode("overwrite").parquet(f"{out}/parse_report")
     row = spark.read.parquet(f"{out}/parse_report").first()
     log.info("ingest: %d lines parsed, %d failed (%.4f%%)", row["parsed"], row["failed"], row["failure_pct"])

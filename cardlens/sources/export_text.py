@@ -109,7 +109,12 @@ def parse_report(lines: DataFrame, line_col: str = "line", id_col: str = "line_i
     first_rejects holds the rejected lines with the smallest ids, cut to 120
     characters, and first_reject_ids their ids.
     """
-    classified = repair_export_lines(lines, line_col, id_col).select(id_col, "stripped", "status")
+    return summarize_repair(repair_export_lines(lines, line_col, id_col), id_col, preview)
+
+
+def summarize_repair(classified: DataFrame, id_col: str = "line_id", preview: int = 10) -> DataFrame:
+    """The one-row parse report of already classified lines (see ``parse_report``)."""
+    classified = classified.select(id_col, "stripped", "status")
     counts = classified.agg(
         F.count_if(F.col("status") == "accepted").alias("parsed"),
         F.count_if(F.col("status") == "rejected").alias("failed"),
