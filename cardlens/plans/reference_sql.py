@@ -990,6 +990,28 @@ SELECT g.series, g.point, g.x,
 FROM grid g JOIN w USING (series) GROUP BY g.series, g.point, g.x, g.n, g.h
 """
 
+
+RECONCILE_REPORT_TOTALS_SQL = f"""
+WITH scope AS (
+  {_WITH_BASE} SELECT count(*) AS scope_count, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS scope_spend
+  FROM scoped
+), r AS (
+  SELECT 'category_spend' AS report, sum(transaction_count) AS c, sum(CAST(total_spend AS DECIMAL(28,2))) AS s,
+         count(*) AS n FROM ({CATEGORY_SPEND_SQL})
+  UNION ALL SELECT 'daily_pattern', sum(transaction_count), sum(CAST(total_spend AS DECIMAL(28,2))), count(*)
+  FROM ({DAILY_PATTERN_SQL})
+  UNION ALL SELECT 'hourly_pattern', sum(transaction_count), sum(CAST(total_spend AS DECIMAL(28,2))), count(*)
+  FROM ({HOURLY_PATTERN_SQL})
+  UNION ALL SELECT 'monthly_trend', sum(transaction_count), sum(CAST(total_spend AS DECIMAL(28,2))), count(*)
+  FROM ({MONTHLY_TREND_SQL})
+  UNION ALL SELECT 'segment_recurring', sum(txn_count), sum(CAST(total_spend AS DECIMAL(28,2))), count(*)
+  FROM ({SEGMENT_RECURRING_SQL})
+)
+SELECT report, CAST(c AS BIGINT) AS report_count, CAST(s AS DOUBLE) AS report_spend, scope_count, scope_spend,
+       c = scope_count AND abs(CAST(s AS DOUBLE) - scope_spend) < 0.005 * n AS matches
+FROM r, scope
+"""
+
 # Name -> reference SQL for the jobs of the same name.
 ORACLES: dict[str, str] = {
     "build_silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -1077,4 +1099,5 @@ ORACLES: dict[str, str] = {
     "box_summaries": BOX_SUMMARIES_SQL,
     "value_histograms": VALUE_HISTOGRAMS_SQL,
     "density_curves": DENSITY_CURVES_SQL,
+    "reconcile_report_totals": RECONCILE_REPORT_TOTALS_SQL,
 }
