@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from cardlens.config import DEFAULT_SETTINGS, Settings
 from cardlens.functions.columns import (
     city_of, lenient_amount, lenient_date, lenient_int, lenient_smallint,
-    pad_code, state_of, strip, yes_flag,
+    pad_code, state_of, yes_flag,
 )
 from cardlens.sources.schemas import CUSTOMER_FIELDS, SERVICE_FLAGS, SMALLINT_FIELDS
 

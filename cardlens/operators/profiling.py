@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cardlens.functions.columns import indicator, round_half_away
-from cardlens.operators.reports import share_of_total
 from cardlens.sources.schemas import ACCOUNT_COUNTS, PRODUCT_FLAGS, SERVICE_FLAGS
 
 

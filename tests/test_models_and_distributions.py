@@ -1,7 +1,6 @@
 """Segmentation indices and distribution summaries against brute-force NumPy."""
 
 import math
-import os
 
 import numpy as np
 import pytest
