@@ -159,3 +159,12 @@ def test_exact_quantiles_match_numpy_with_ties_and_tiny_series(spark):
     for name, data in (("cont", cont), ("ties", ties), ("one", np.array([7.0])), ("two", np.array([1.0, 4.0]))):
         for p in probs:
             assert got[(name, p)] == pytest.approx(float(np.quantile(data, p)), abs=1e-12), (name, p)
+
+
+def test_approximate_daily_actives_close_to_exact(spark, sf001):
+    silver = jobs.build_silver_transactions(spark, sf001).where(F.col("txn_date").isNotNull())
+    exact = {r.txn_date: r.n for r in silver.groupBy("txn_date").agg(F.count_distinct("customer_id").alias("n")).collect()}
+    got = jobs.approx_daily_active_customers(spark, sf001).collect()
+    assert {r.txn_date for r in got} == set(exact)
+    for r in got:
+        assert abs(r.approx_customers - exact[r.txn_date]) <= 0.03 * exact[r.txn_date]

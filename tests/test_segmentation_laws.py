@@ -40,3 +40,9 @@ def test_segments_are_stable_and_nearest_mean(spark, sf001):
 def test_gmm_confidence_share_in_range(spark, sf001):
     r = segmentation.gmm_confidence(spark, sf001).first()
     assert 0 <= r.confident <= r.customers and 0.0 <= r.confident_share <= 1.0
+
+
+def test_density_sweep_shares_are_consistent(spark, sf001):
+    for r in segmentation.density_sweep(spark, sf001).collect():
+        assert r.groups >= 0 and 0.0 <= r.noise_share <= 1.0 and 0.0 <= r.largest_share <= 1.0
+        assert r.largest_share <= 1.0 - r.noise_share + 1e-12
