@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import byte_bpe, byte_cnn, fertility, html_text, language_id, packing, secrets, topk_search
+from cardlens.llm import byte_bpe, byte_cnn, fertility, html_text, language_id, packing, repeats, secrets, topk_search
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -99,7 +99,9 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier one holds."""
-    raise NotImplementedError
+    cut = repeats.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,14 +81,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(spans + (ends - starts).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every run of `size` consecutive hashes (empty if there are fewer)."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run hashes[start:end], the same wherever the run stands."""
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _power_table(_BASE, len(hashes))[: len(hashes)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[size:] - sums[:n]) * _power_table(_BASE_INVERSE, n)[:n] + np.uint64(size))
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(hashes) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of `size` consecutive hashes (empty if there are fewer)."""
+    starts = np.arange(max(0, len(hashes) - size + 1))
+    return run_hashes(hashes, starts, starts + size)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
