@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import byte_bpe, byte_cnn, fertility, html_text, language_id, packing, repeats, secrets, topk_search
+from cardlens.llm import byte_bpe, byte_cnn, fertility, html_text, jaccard_join, language_id, packing, repeats, secrets, topk_search
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -106,4 +106,4 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 80 % common 5-word shingles."""
-    raise NotImplementedError
+    return jaccard_join.similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
