@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LARGEST_BITS = 27
+SMALLEST_BITS, LARGEST_BITS = 22, 27
 
 
 class KeyFilter:
@@ -22,22 +22,19 @@ class KeyFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, column: Column | str) -> KeyFilter:
-        """The filter of all values of a long column: about eight bits per key, at most 16 MB."""
+        """The filter of all values of a long column: 16 bits or more per key, 0.5 to 16 MB."""
         keys = keys.select((F.col(column) if isinstance(column, str) else column).alias("key"))
-        bits = min(max(12, (8 * keys.count()).bit_length()), LARGEST_BITS)
+        bits = min(max(SMALLEST_BITS, (16 * keys.count()).bit_length()), LARGEST_BITS)
         slot = F.col("key").bitwiseAND((1 << bits) - 1)
         rows = (
             keys.groupBy(F.shiftright(slot, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
             .toPandas()
         )
         words = np.zeros(1 << (bits - 6), np.uint64)
         words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
         return cls(words)
 
-    def __contains__(self, key: int) -> bool:
-        return bool(self.has(np.array([key], np.uint64))[0])
-
     def has(self, keys: np.ndarray) -> np.ndarray:
         """For every key whether it may be in the set."""
         slots = keys & np.uint64(64 * len(self._words) - 1)
