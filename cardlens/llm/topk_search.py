@@ -66,12 +66,12 @@ def top_k_search(
 ) -> DataFrame:
     """The k candidates with the highest inner product for every query, ties to the smaller id.
 
-    Both frames have vec_id (long) and vector (array<long>, no nulls inside).  Null vectors take no part, vectors
+    Both frames have vec_id (long) and vector (array<long>, no nulls inside).  Null and empty vectors take no part, vectors
     are compared with those of the same length only, and a query never finds its own vec_id.
     Columns: query_id, rank (from 1), vec_id, score.  Queries without any candidate have no row.
     """
-    queries = queries.filter("vector is not null and vec_id is not null").select("vec_id", "vector", F.size("vector").alias("size"))
-    candidates = candidates.filter("vector is not null and vec_id is not null").select("vec_id", "vector", F.size("vector").alias("size"))
+    queries = queries.filter("size(vector) > 0 and vec_id is not null").select("vec_id", "vector", F.size("vector").alias("size"))
+    candidates = candidates.filter("size(vector) > 0 and vec_id is not null").select("vec_id", "vector", F.size("vector").alias("size"))
     rows, columns = -(-queries.count() // query_block) or 1, -(-candidates.count() // candidate_block) or 1
     # every query block meets every candidate block once
     query_cells = queries.withColumn("row", F.pmod(F.xxhash64("vec_id"), F.lit(rows))).withColumn(
