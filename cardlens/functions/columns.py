@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Text that a number may be written as: optional sign, digits, optional fraction.
-SIGNED_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+SIGNED_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Numeric text accepted by the lenient integer casts (outer blanks allowed).
-NUMERIC_PATTERN = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+NUMERIC_PATTERN = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 # A date written yyyy-mm-dd or yyyy/mm/dd, one separator style per value.
-DATE_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z"
 # White space as Python's str.strip sees it: ASCII blanks and controls,
 # next line, no-break space and the Unicode space separators.
 WHITESPACE_CHARS = (

@@ -26,21 +26,15 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float] = Q
     ).select(F.col("r.p").alias("p"), F.col("r.value").alias("value")).orderBy("p")
 
 
-def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.01,
-                       exact_below: int = 120) -> DataFrame:
-    """Exact row count and approximate distinct ``col`` per key (HyperLogLog++).
-
-    With rsd 0.01 the estimate lies within a few percent of the exact count.
-    Groups whose estimate is below ``exact_below`` (set above 100 with a
-    margin for the estimate's error) are counted exactly: their distinct
-    values are few by construction, so the exact sets stay small.
+def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, log2_size: int = 14) -> DataFrame:
+    """Exact row count and approximate distinct ``col`` per key, in one scan.
+
+    A HyperLogLog sketch of 2**log2_size registers errs by about 0.8%.  Until a
+    group has some hundred distinct values its sketch lists them, so small
+    groups are exact and take little memory.
     """
-    rows = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct(col, rsd).alias("_approx"),
-    )
-    small = rows.where(F.col("_approx") < exact_below).select(*keys)
-    exact = df.join(small, list(keys), "left_semi").groupBy(*keys).agg(F.count_distinct(col).alias("_exact"))
-    return rows.join(exact, list(keys), "left").select(
-        *keys, "transaction_count", F.coalesce("_exact", "_approx").cast("long").alias("approx_customers")
+    counted = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.hll_sketch_agg(col, F.lit(log2_size)).alias("_sketch"),
     )
+    estimate = F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("long")
+    return counted.select(*keys, "transaction_count", estimate.alias("approx_customers"))

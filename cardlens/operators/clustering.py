@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from cardlens.plans.broadcast import with_one_row
 from cardlens.operators.distributions import exact_quantiles
@@ -28,10 +28,10 @@ from cardlens.operators.segments import segment_profiles
 # Persona names, and the signature of each: (feature, weight) pairs whose
 # weighted z-scores say how well a cluster fits the persona.
 PERSONAS: tuple[tuple[str, tuple[tuple[str, float], ...]], ...] = (
-    ("Active Everyday Spenders", (("transaction_count", 1.0), ("unique_merchants", 1.0))),
-    ("Lending-Engaged Loyal Customers", (("has_loan", 1.0), ("n_loans", 1.0), ("tenure_years", 0.5))),
-    ("Low-Frequency Big Spenders", (("avg_transaction_amount", 1.0), ("transaction_count", -1.0))),
-    ("Low-Activity Digital Users", (("digital_share", 1.0), ("total_spend", -1.0), ("transaction_count", -0.5))),
+    ("Frequent Daily Shoppers", (("transaction_count", 1.0), ("unique_merchants", 1.0))),
+    ("Borrowers with Long Ties", (("has_loan", 1.0), ("n_loans", 1.0), ("tenure_years", 0.5))),
+    ("Rare but Large Purchases", (("avg_transaction_amount", 1.0), ("transaction_count", -1.0))),
+    ("Quiet Online Customers", (("digital_share", 1.0), ("total_spend", -1.0), ("transaction_count", -0.5))),
 )
 
 # Reduced feature sets compared against the full 55: without the 12 product
@@ -101,6 +101,19 @@ class Scaler:
         return F.array(*parts)
 
 
+def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
+    """Write a scaler as a small table, one row per feature."""
+    rows = list(zip(range(len(scaler.columns)), scaler.columns, scaler.medians, scaler.means, scaler.stds))
+    schema = "position int, feature string, median double, mean double, deviation double"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+
+
+def load_scaler(spark: SparkSession, path: str) -> Scaler:
+    """Read a scaler that `save_scaler` wrote."""
+    rows = spark.read.parquet(path).orderBy("position").collect()
+    return Scaler(*(tuple(r[c] for r in rows) for c in ("feature", "median", "mean", "deviation")))
+
+
 def fit_scaler(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> Scaler:
     """Medians, then mean and population deviation of the imputed values.
 
@@ -277,8 +290,14 @@ def distinctive_feature_counts(profile: DataFrame, names: DataFrame, threshold:
 
 # Models -----------------------------------------------------------------------
 
-def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 100) -> KMeansModel:
-    data = vectors.select(array_to_vector("v").alias("features"))
+def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 100, partitions: int = 64) -> KMeansModel:
+    """Fit K-Means; the same customers give the same model however they were stored.
+
+    The seeded start depends on which rows share a partition and in what order, so
+    customers are dealt by id into a fixed number of partitions and sorted there.
+    """
+    dealt = vectors.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    data = dealt.select(array_to_vector("v").alias("features"))
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
 
 
@@ -355,7 +374,7 @@ def gmm_confidence(vectors: DataFrame, k: int = 4, threshold: float = 0.9, seed:
 
 
 def density_sweep(vectors: DataFrame, settings: Sequence[tuple[float, int]] = ((0.25, 5), (0.5, 5), (0.5, 10), (1.0, 10)),
-                  seed: int = 42, max_rounds: int = 200) -> DataFrame:
+                  seed: int = 42) -> DataFrame:
     """Do separate dense groups exist?  Grid density clustering on two PCA components.
 
     For each (cell size in standard deviations, minimum points per cell):
@@ -388,7 +407,7 @@ def density_sweep(vectors: DataFrame, settings: Sequence[tuple[float, int]] = ((
         )
         edges = neighbours.join(dense.select(F.col("cx").alias("nx"), F.col("cy").alias("ny")), ["nx", "ny"]).checkpoint(eager=True)
         labels = dense.select("cx", "cy", "label")
-        for _ in range(max_rounds):
+        while True:  # until no label changes
             spread = edges.join(labels.select(F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl")),
                                 ["nx", "ny"]).groupBy("cx", "cy").agg(F.min("nl").alias("nl"))
             updated = labels.join(spread, ["cx", "cy"], "left").select(

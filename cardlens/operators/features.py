@@ -230,7 +230,7 @@ def customer_merchant_features(silver: DataFrame, settings: Settings = DEFAULT_S
 def demographic_features(customers: DataFrame, silver: DataFrame,
                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """18 demographic and holding features per clean customer active in the window."""
-    active = window_rows(silver, settings).select("customer_id").where(F.col("customer_id").isNotNull())
+    active = window_rows(silver, settings).select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return customers.join(active, "customer_id", "left_semi").select("customer_id", *demographic_columns())
 
 

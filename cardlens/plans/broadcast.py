@@ -7,29 +7,15 @@ from pyspark.sql import DataFrame, functions as F
 from cardlens.config import DEFAULT_SETTINGS, Settings
 
 
-# Recent size checks by plan: repeated jobs over the same lookup plan in one
-# process reuse the answer instead of running the count again.
-_CHECKED: dict[tuple[int, int], bool] = {}
-_CHECKED_LIMIT = 256
-
-
 def bounded_broadcast(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Hint a broadcast only when the table has at most ``broadcast_row_limit`` rows.
 
     The check counts the lookup table itself (a code list or rule table, not a
-    fact), so it is cheap; the answer is remembered per plan for the life of
-    the process.  Above the limit no hint is given and Spark picks a shuffle
-    join from its own statistics.
+    fact) on every call, so a table that has grown is noticed.  Above the limit no
+    hint is given and Spark picks a shuffle join from its own statistics.
     """
     limit = settings.broadcast_row_limit
-    key = (df.semanticHash(), limit)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(limit + 1).count() <= limit
-        if len(_CHECKED) >= _CHECKED_LIMIT:
-            _CHECKED.clear()
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
 from cardlens.operators import (
-    approx, clean, codes, cohorts, distributions, features, profiling, quality, reports, segments,
+    approx, clean, codes, cohorts, distributions, features, geography, profiling, quality, reports, segments,
     transactions,
 )
 from cardlens.plans import extracts, rebuild, sampling
@@ -525,6 +525,12 @@ def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_by(dated, ["txn_date"], "customer_id").orderBy("txn_date")
 
 
+def customer_geo_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: home-state share of spend, distinct cities, share of merchants elsewhere."""
+    layers = _layers(spark, root)
+    return geography.geo_features(layers.silver_transactions, layers.settings)
+
+
 # Writing jobs --------------------------------------------------------------------
 
 def sample_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
@@ -20,8 +21,10 @@ def _layers(spark: SparkSession, root: str) -> Layers:
     return Layers(spark, root, DEFAULT_SETTINGS)
 
 
-def population_vectors(layers: Layers, columns: Sequence[str] = FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """The clustering population (features) and its standardised vectors.
+def scaled_population(
+    layers: Layers, columns: Sequence[str] = FEATURE_COLUMNS
+) -> tuple[DataFrame, DataFrame, clustering.Scaler]:
+    """The clustering population (features), its standardised vectors and their scaler.
 
     Both are reused by every fit of a sweep, so they are written once as
     Parquet below the checkpoint folder instead of being recomputed from the
@@ -31,7 +34,18 @@ def population_vectors(layers: Layers, columns: Sequence[str] = FEATURE_COLUMNS)
     population = write_and_reload(clustering.select_population(features), "population")
     scaler = clustering.fit_scaler(population, columns)
     vectors = write_and_reload(clustering.standardize(population, scaler), "vectors")
-    return population, vectors
+    return population, vectors, scaler
+
+
+def population_vectors(layers: Layers, columns: Sequence[str] = FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """The clustering population and its standardised vectors."""
+    return scaled_population(layers, columns)[:2]
+
+
+def score_features(spark: SparkSession, fitted: str, features: DataFrame) -> DataFrame:
+    """Assign customers with feature rows to the segments fitted in the folder `fitted`, without refitting."""
+    vectors = clustering.standardize(features, clustering.load_scaler(spark, f"{fitted}/scaler"))
+    return clustering.assign(KMeansModel.load(f"{fitted}/model"), vectors).select("customer_id", "cluster")
 
 
 def labelled_vectors(layers: Layers, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -58,13 +72,14 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 def segment_customers(spark: SparkSession, root: str) -> DataFrame:
     """K-Means (k = 4) segments of the population with persona names.
 
-    Writes the fitted model and the gold segment table below the checkpoint
+    Writes the fitted model, its scaler and the gold segment table below the checkpoint
     folder and returns the written table.
     """
     layers = _layers(spark, root)
-    population, vectors = population_vectors(layers)
+    population, vectors, scaler = scaled_population(layers)
     model = clustering.fit_kmeans(vectors, 4, SEED)
     out = new_folder(spark, "segments")
+    clustering.save_scaler(spark, scaler, f"{out}/scaler")
     model.write().overwrite().save(f"{out}/model")
     assigned = clustering.assign(model, vectors).select("customer_id", "cluster")
     labelled = population.join(assigned, "customer_id").withColumn("cluster_name", F.col("cluster").cast("string"))

@@ -43,7 +43,7 @@ def write_and_reload(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def publish(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
@@ -59,4 +59,4 @@ def publish(df: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

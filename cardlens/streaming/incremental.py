@@ -11,7 +11,7 @@ nothing is counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cardlens.config import DEFAULT_SETTINGS, Settings
 from cardlens.operators.clean import clean_transactions
@@ -37,7 +37,8 @@ def incremental_customer_features(spark: SparkSession, landing: str, customers:
         touched = rows.select("customer_id", "bucket").where(F.col("customer_id").isNotNull()).distinct()
         # At most `buckets` values: the folders the refresh has to read.
         hit = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        history = spark.read.parquet(silver_path).where((F.col("b") <= epoch) & F.col("bucket").isin(hit))
+        stored = T.StructType([*rows.schema.fields, T.StructField("b", T.LongType())])
+        history = spark.read.schema(stored).parquet(silver_path).where((F.col("b") <= epoch) & F.col("bucket").isin(hit))
         mine = history.join(touched.select("customer_id"), "customer_id", "left_semi").drop("b", "bucket")
         fresh = customer_features(mine, customers, mart, settings)
         fresh.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
