@@ -142,7 +142,7 @@ def judge(
     of the token count), fitted on all documents that pass the base rule: a document is rejected
     if its token entropy lies over `entropy_spread` standard deviations below the median, its characters per
     token over `length_spread` below, or its share of byte tokens over `byte_share` above.
-    The spread is taken from the upper half, which noise does not reach.  Groups of fewer than `least_documents`
+    The spread is the wider of the two quartile distances, so small groups reject little.  Groups of fewer than `least_documents`
     have no band and reject nothing.  A null lang is a group of its own.
     """
     measured = measure(documents, model_path).withColumns({
@@ -152,7 +152,7 @@ def judge(
         "length_band": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"),
     })
     measured = write_and_reload(measured, "fertility")
-    quartiles = [0.5, 0.75]
+    quartiles = [0.25, 0.5, 0.75]
     bands = (
         measured.filter(~F.col("base_failed"))
         .groupBy(F.col("lang").alias("band_lang"), F.col("length_band").alias("band_length"))
@@ -166,8 +166,9 @@ def judge(
     )
 
     def below(value: str, band: str, spread: float) -> Column:
-        deviation = (F.col(band)[1] - F.col(band)[0]) / 0.6745
-        return F.col(value) < F.col(band)[0] - spread * F.greatest(deviation, F.lit(1e-3))
+        low, middle, high = (F.col(band)[k] for k in range(3))
+        deviation = F.greatest(middle - low, high - middle) / 0.6745
+        return F.col(value) < middle - spread * F.greatest(deviation, F.lit(1e-3))
 
     odd = (
         below("token_entropy", "entropies", entropy_spread)
