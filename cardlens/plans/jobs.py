@@ -8,6 +8,7 @@ write tables write them below the session's checkpoint folder (see
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,7 +20,7 @@ from cardlens.operators import (
 )
 from cardlens.plans import extracts, rebuild, sampling
 from cardlens.plans.layers import Layers
-from cardlens.plans.workspace import new_folder, publish, write_and_reload
+from cardlens.plans.workspace import checkpoint_root, new_folder, publish, write_and_reload
 from cardlens.sources.schemas import TRANSACTION_FIELDS
 from cardlens.sources import export_text
 
@@ -468,13 +469,20 @@ def category_shift_by_age(spark: SparkSession, root: str) -> DataFrame:
 
 # Data quality ----------------------------------------------------------------
 
-def validate_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The twelve silver checks (the report; ``rebuild_layers`` enforces them)."""
+def silver_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve silver checks as a report, whatever their outcome."""
     layers = _layers(spark, root)
     return quality.validate_tables(layers.silver_transactions, layers.silver_customers,
                                    layers.code_dictionary, layers.settings)
 
 
+def validate_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Write the report of the twelve silver checks, then end with an error if any check failed."""
+    report = publish(silver_checks(spark, root), "silver-checks")
+    quality.require_passed(report)
+    return report
+
+
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
     return quality.layer_row_counts({
@@ -547,9 +555,13 @@ def sample_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild bronze, silver and gold below the checkpoint folder; fails when silver
-    does not pass its checks (gold is then not written)."""
-    return rebuild.rebuild_layers(spark, root, new_folder(spark, "layers"))
+    """Rebuild bronze, silver and gold and publish them in the folder that `layers_folder` names."""
+    return rebuild.rebuild_layers(spark, root, layers_folder(spark, root))
+
+
+def layers_folder(spark: SparkSession, root: str) -> str:
+    """Where the layers rebuilt from an input folder are published: the same place on every run."""
+    return f"{checkpoint_root(spark)}/cardlens/layers/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def publish_report_extracts(spark: SparkSession, root: str) -> DataFrame:

@@ -756,7 +756,7 @@ UNION ALL SELECT 'mcc_mapping', (SELECT count(*) FROM mcc_codes), (SELECT count(
 SELECT table_name, bronze_rows, silver_rows, bronze_rows - silver_rows AS removed FROM c
 """
 
-VALIDATE_SILVER_SQL = f"""
+SILVER_CHECKS_SQL = f"""
 WITH st AS ({SILVER_TRANSACTIONS_SQL}), sc AS ({SILVER_CUSTOMERS_SQL}), cd AS ({CODE_DICTIONARY_SQL}),
 checks AS (
   SELECT 'transactions' AS table_name, 'amount_positive' AS check_name, (SELECT count(*) FROM st WHERE amount <= 0) AS failing
@@ -1087,7 +1087,7 @@ ORACLES: dict[str, str] = {
     "customer_numeric_summary": CUSTOMER_NUMERIC_SUMMARY_SQL,
     "load_customer_file": LOAD_CUSTOMER_FILE_SQL,
     "layer_row_counts": LAYER_ROW_COUNTS_SQL,
-    "validate_silver": VALIDATE_SILVER_SQL,
+    "silver_checks": SILVER_CHECKS_SQL,
     "ingest_export_files": INGEST_EXPORT_FILES_SQL,
     "parse_report": PARSE_REPORT_SQL,
     "extract_code_labels": EXTRACT_CODE_LABELS_SQL,

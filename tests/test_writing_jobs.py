@@ -1,15 +1,18 @@
 """Jobs that write tables: sample, layer rebuild, extracts; report reconciliation."""
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardlens.operators.quality import QualityCheckError
 from cardlens.plans import extracts, jobs, rebuild
 from cardlens.plans.layers import Layers
 from cardlens.plans.sampling import sample_customers
-from cardlens.plans.workspace import new_folder
+from cardlens.plans.workspace import checkpoint_root, new_folder
 from cardlens.sources.csv_files import read_csv_strings
+from cardlens.sources.tables import MissingInputError
 
 
 def test_sample_is_exact_repeatable_and_counts_rows(spark, sf001):
@@ -27,33 +30,52 @@ def test_sample_is_exact_repeatable_and_counts_rows(spark, sf001):
     assert everyone.count() == eligible.count()
 
 
-def test_rebuild_stops_before_gold_when_checks_fail(spark, sf001):
+def test_rebuild_stops_before_gold_when_checks_fail(spark, sf0001):
+    folder = new_folder(spark, "short-dictionary")
+    tables = Layers(spark, sf0001).tables
+    for name in rebuild.REQUIRED_INPUTS:
+        table = tables.read(name)
+        (table.limit(400) if name == "mcc_codes" else table).write.parquet(f"{folder}/{name}.parquet")
     out = new_folder(spark, "rebuild-test")
-    with pytest.raises(rebuild.RebuildFailed) as failure:
-        rebuild.rebuild_layers(spark, sf001, out)
-    written = {(layer, name): n for layer, name, n in failure.value.written}
-    assert set(written) == {(l, t) for l in ("bronze", "silver") for t in ("transactions", "customers", "mcc_mapping")}
-    assert not os.path.exists(os.path.join(out, "gold"))
-    assert written[("silver", "transactions")] == jobs.build_silver_transactions(spark, sf001).count()
-    assert os.path.isdir(os.path.join(out, "silver", "transactions", "txn_date=2025-11-20"))
-    with pytest.raises(rebuild.RebuildFailed) as again:
-        rebuild.rebuild_layers(spark, sf001, out)
-    assert again.value.written == failure.value.written
-
-
-def test_rebuild_writes_gold_when_silver_passes(spark, sf001):
-    folder = new_folder(spark, "clean-inputs")
-    layers = Layers(spark, sf001)
-    clean_tx = layers.bronze_transactions.where(
-        F.col("customer_id").isNotNull() & F.col("txn_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    )
-    clean_tx.write.parquet(f"{folder}/card_transactions.parquet")
-    for name in ("customer_records", "mcc_codes", "category_rules", "segment_members"):
-        layers.tables.read(name).write.parquet(f"{folder}/{name}.parquet")
-    out = new_folder(spark, "rebuild-gold")
-    report = {(r.layer, r.table_name): r.row_count for r in rebuild.rebuild_layers(spark, folder, out).collect()}
-    assert report[("gold", "customer_features")] == jobs.build_customer_features(spark, folder).count()
-    assert report[("gold", "mcc_categories")] == 478
+    with pytest.raises(rebuild.RebuildFailed, match="mcc_mapping.code_count") as failure:
+        rebuild.rebuild_layers(spark, folder, out)
+    assert {layer for layer, _, _ in failure.value.written} == {"bronze", "silver"}
+    (version,) = os.listdir(out)
+    assert sorted(os.listdir(os.path.join(out, version))) == ["bronze", "silver"]
+
+
+def test_rebuild_needs_every_input(spark, sf0001):
+    folder, out = new_folder(spark, "missing-input"), new_folder(spark, "rebuild-missing")
+    tables = Layers(spark, sf0001).tables
+    for name in rebuild.REQUIRED_INPUTS[:-1]:
+        tables.read(name).limit(5).write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(MissingInputError, match="segment_members"):
+        rebuild.rebuild_layers(spark, folder, out)
+    assert not os.path.exists(out)
+
+
+def test_rebuild_publishes_all_layers_and_a_rerun_replaces_them(spark, sf0001):
+    first = {(r.layer, r.table_name): r.row_count for r in jobs.rebuild_layers(spark, sf0001).collect()}
+    out = jobs.layers_folder(spark, sf0001)
+    old_files = set(rebuild.published_table(spark, out, "silver", "transactions").inputFiles())
+    again = {(r.layer, r.table_name): r.row_count for r in jobs.rebuild_layers(spark, sf0001).collect()}
+    table = rebuild.published_table(spark, out, "silver", "transactions")
+    assert again == first and len(first) == 9 and not old_files & set(table.inputFiles())
+    silver = Layers(spark, sf0001).silver_transactions
+    held = rebuild.published_table(spark, out, "silver", "quarantined_transactions")
+    assert held.where("customer_id is not null and txn_date is not null").count() == 0 < held.count()
+    assert table.select(*silver.columns).unionAll(held).exceptAll(silver).count() == 0
+    assert table.count() + held.count() == silver.count()
+    gold = rebuild.published_table(spark, out, "gold", "customer_features")
+    assert gold.exceptAll(jobs.build_customer_features(spark, sf0001)).count() == 0
+    assert first[("gold", "customer_features")] == gold.count() > 0
+
+
+def test_validation_writes_its_report_and_then_fails(spark, sf0001):
+    with pytest.raises(QualityCheckError, match="customer_not_null"):
+        jobs.validate_silver(spark, sf0001)
+    reports = glob.glob(f"{checkpoint_root(spark)}/cardlens/silver-checks-*")
+    assert spark.read.parquet(max(reports, key=os.path.getmtime)).count() == 12
 
 
 def test_extracts_round_trip(spark, sf001):
