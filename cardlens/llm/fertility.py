@@ -3,7 +3,7 @@
 Ordinary prose splits into long, varied vocabulary pieces.  Shouted text, symbol noise,
 keyboard mash and foreign scripts split into short ones, fall back to single bytes, or repeat a
 few pieces.  Each document is measured whole and held against a band of its
-language.
+language, or of its script where too few documents share the language.
 """
 
 from __future__ import annotations
@@ -24,7 +24,27 @@ IS_SYMBOL = np.zeros(256, dtype=bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
 REPEAT_WINDOW = 5
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_byte_tokens")
+#: Least length-free entropy, least characters per token and largest share of byte tokens of ordinary prose, by script.
+#: They leave room below running text: Latin and Cyrillic words are whole pieces, the letters of other scripts often single ones,
+#: and some Asian scripts are written in bytes only.
+SCRIPT_LIMITS = {
+    "latin": (6.5, 1.2, 0.1),
+    "cyrillic": (6.5, 1.2, 0.1),
+    "han": (6.2, 0.6, 0.3),
+    "hangul": (5.8, 0.5, 0.25),
+    "letters": (4.5, 0.5, 0.3),  # Greek, Armenian, Hebrew, Arabic
+    "asian": (3.5, 0.25, 1.0),  # Indic scripts, Thai, Georgian, Khmer and their neighbours
+}
+SCRIPTS = tuple(SCRIPT_LIMITS)
+#: Script of a character by its first UTF-8 byte; -1 for marks, digits and later bytes.
+SCRIPT_OF = np.full(256, -1, np.int64)
+for _script, _first, _last in (
+    ("latin", 0x41, 0x5A), ("latin", 0x61, 0x7A), ("latin", 0xC3, 0xCA), ("letters", 0xCD, 0xCF), ("cyrillic", 0xD0, 0xD3),
+    ("letters", 0xD4, 0xDF), ("asian", 0xE0, 0xE1), ("han", 0xE3, 0xE9), ("hangul", 0xEA, 0xED),
+):
+    SCRIPT_OF[_first : _last + 1] = SCRIPTS.index(_script)
+
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_byte_tokens", "script")
 
 
 class Measurer:
@@ -62,6 +82,7 @@ class Measurer:
                 per_text(in_repeated_window(hashes, first), first),
                 np.diff(tokens),
                 per_text(self._is_byte[ids], tokens),
+                main_script(data, offsets),
             ], axis=1))
             entropies.append(run_entropy(ids, tokens))
         return np.concatenate(counts), np.concatenate(entropies)
@@ -99,6 +120,16 @@ def in_repeated_window(hashes: np.ndarray, first: np.ndarray, size: int = REPEAT
     return np.cumsum(covered[:-1]) > 0
 
 
+def main_script(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, the place in SCRIPTS of the script with most letters; the first one if there are none."""
+    plain = np.concatenate(([0], np.cumsum(SCRIPT_OF[data] == 0, dtype=np.int64)))[offsets]
+    wide = np.flatnonzero(SCRIPT_OF[data] > 0)
+    texts, n = np.searchsorted(offsets, wide, "right") - 1, len(offsets) - 1
+    letters = np.bincount(texts * len(SCRIPTS) + SCRIPT_OF[data[wide]], minlength=n * len(SCRIPTS)).reshape(n, len(SCRIPTS))
+    letters[:, 0] = np.diff(plain)
+    return letters.argmax(axis=1)
+
+
 def run_entropy(ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Shannon entropy in bits of the ids between each two cuts; 0 where there are none."""
     lengths = np.diff(cuts)
@@ -142,42 +173,53 @@ def judge(
     of the token count), fitted on all documents that pass the base rule: a document is rejected
     if its token entropy lies over `entropy_spread` standard deviations below the median, its characters per
     token over `length_spread` below, or its share of byte tokens over `byte_share` above.
-    The spread is the wider of the two quartile distances, so small groups reject little.  Groups of fewer than `least_documents`
-    have no band and reject nothing.  A null lang is a group of its own.
+    The spread is the wider of the two quartile distances, so small groups reject little.  A null lang is a group of its own.
+
+    Where fewer than `least_documents` share language and length, the band of the language over all lengths
+    decides, with the entropy freed from the length and more room for short texts, which scatter more; where fewer share the language, SCRIPT_LIMITS do.
     """
+    tokens = F.greatest("n_tokens", F.lit(1))
     measured = measure(documents, model_path).withColumns({
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
-        "chars_per_token": F.col("word_chars") / F.greatest("n_tokens", F.lit(1)),
-        "byte_token_share": F.col("n_byte_tokens") / F.greatest("n_tokens", F.lit(1)),
-        "length_band": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"),
+        "chars_per_token": F.col("word_chars") / tokens,
+        "byte_token_share": F.col("n_byte_tokens") / tokens,
+        "length_band": F.floor(F.log2(tokens)).cast("int"),
+        # n tokens of prose have about 12 / sqrt(n) bits less than an endless text
+        "free_entropy": F.col("token_entropy") + 12 / F.sqrt(tokens),
     })
     measured = write_and_reload(measured, "fertility")
     quartiles = [0.25, 0.5, 0.75]
-    bands = (
-        measured.filter(~F.col("base_failed"))
-        .groupBy(F.col("lang").alias("band_lang"), F.col("length_band").alias("band_length"))
-        .agg(
-            F.count("*").alias("band_documents"),
-            F.percentile_approx("token_entropy", quartiles, 1000).alias("entropies"),
-            F.percentile_approx("chars_per_token", quartiles, 1000).alias("lengths"),
-            F.percentile_approx("byte_token_share", 0.5, 1000).alias("shares"),
+
+    def bands(name: str, entropy: str, *keys: str) -> DataFrame:
+        found = measured.filter(~F.col("base_failed")).groupBy(*(F.col(key).alias(f"{name}_{key}") for key in keys)).agg(
+            F.count("*").alias(f"{name}_documents"),
+            F.percentile_approx(entropy, quartiles, 1000).alias(f"{name}_entropies"),
+            F.percentile_approx("chars_per_token", quartiles, 1000).alias(f"{name}_lengths"),
+            F.percentile_approx("byte_token_share", 0.5, 1000).alias(f"{name}_shares"),
         )
-        .filter(F.col("band_documents") >= least_documents)
-    )
+        return F.broadcast(found.filter(F.col(f"{name}_documents") >= least_documents))
 
-    def below(value: str, band: str, spread: float) -> Column:
+    def below(value: str, band: str, spread: Column) -> Column:
         low, middle, high = (F.col(band)[k] for k in range(3))
         deviation = F.greatest(middle - low, high - middle) / 0.6745
         return F.col(value) < middle - spread * F.greatest(deviation, F.lit(1e-3))
 
-    odd = (
-        below("token_entropy", "entropies", entropy_spread)
-        | below("chars_per_token", "lengths", length_spread)
-        | (F.col("byte_token_share") > F.col("shares") + byte_share)
+    def odd(name: str, entropy: str, room: Column) -> Column:  # null without a band
+        return (
+            below(entropy, f"{name}_entropies", entropy_spread * room)
+            | below("chars_per_token", f"{name}_lengths", length_spread * room)
+            | (F.col("byte_token_share") > F.col(f"{name}_shares") + byte_share)
+        )
+
+    entropy, length, share = (F.array(*map(F.lit, limits))[F.col("script").cast("int")] for limits in zip(*SCRIPT_LIMITS.values(), strict=True))
+    odd_script = (F.col("free_entropy") < entropy) | (F.col("chars_per_token") < length) | (F.col("byte_token_share") > share)
+    verdict = F.coalesce(odd("near", "token_entropy", F.lit(1.0)), odd("all", "free_entropy", F.sqrt(1 + 100 / tokens)), odd_script)
+    near = F.col("lang").eqNullSafe(F.col("near_lang")) & (F.col("length_band") == F.col("near_length_band"))
+    judged = measured.join(bands("near", "token_entropy", "lang", "length_band"), near, "left").join(
+        bands("all", "free_entropy", "lang"), F.col("lang").eqNullSafe(F.col("all_lang")), "left"
     )
-    same_band = F.col("lang").eqNullSafe(F.col("band_lang")) & (F.col("length_band") == F.col("band_length"))
-    return measured.join(bands, same_band, "left").select(
+    return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & ~verdict).alias("kept"),
         "lang", "n_tokens", "chars_per_token", "byte_token_share", "token_entropy",
     )

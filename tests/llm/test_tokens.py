@@ -113,5 +113,30 @@ def test_verdict_keeps_prose_and_drops_noise(spark):
     assert sum(kept[n] for n in range(2, 202)) >= 195
 
 
+def test_few_documents_get_a_verdict_too(spark):
+    prose = [
+        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience and should act towards one another in a spirit of brotherhood.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства.",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και συνείδηση.",
+    ]
+    rng = random.Random(7)
+    noise = [" ".join("".join(rng.choices("zqx$%#|", k=5)) for _ in range(60)) for _ in range(3)]  # made-up symbol noise
+    frame = spark.createDataFrame([(n, t, f"l{n % 3}") for n, t in enumerate(prose + noise)], "doc_id long, text string, lang string")
+    found = fertility.judge(frame, tokenizer_file("piece_bpe_32k.model")).filter("not base_failed")
+    assert {r.doc_id: r.kept for r in found.collect()} == {n: n < 3 for n in range(6)}
+
+
+def test_rare_length_is_held_against_its_language(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices(["ba", "ton", "re", "mi", "sel", "or", "in", "ga"], k=rng.randint(1, 3))) for _ in range(600)]
+
+    def text(length, kinds):  # made-up words, a few of them frequent
+        return " ".join(rng.choices(words[:kinds], [1 / (k + 3) for k in range(kinds)], k=length))
+
+    rows = [(n, text(80, 600), "en") for n in range(60)] + [(60, text(900, 600), "en"), (61, text(900, 12), "en")]
+    found = fertility.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_file("piece_bpe_32k.model"))
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found.filter("doc_id >= 60").collect()} == {60: (False, True), 61: (False, False)}
+
+
 def test_tokenizer_folder_may_be_given():
     assert tokenizer_file("x", "/somewhere") == os.path.join("/somewhere", "x")
