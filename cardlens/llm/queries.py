@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import byte_bpe, byte_cnn, fertility, html_text, jaccard_join, language_id, packing, repeats, secrets, topk_search
+from cardlens.llm import (
+    byte_bpe, byte_cnn, exact_copies, fertility, filter_audit, html_text, jaccard_join, language_id, packing, periodic_runs, repeats,
+    secrets, topk_search,
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -107,3 +110,27 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 80 % common 5-word shingles."""
     return jaccard_join.similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """Per document: number of periodic runs, the longest of them, and checksums of all runs and of the collapsed text."""
+    found = documents.select("doc_id", periodic_runs.collapse_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.reduce("runs", F.element_at("runs", 1), lambda best, run: F.when(run["length"] > best["length"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Removals of five document filters in every order, per language, with each filter's Shapley value."""
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    return filter_audit.audit_orders(filter_audit.failure_counts(documents, labels))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact copies among all documents and the one of each group that stays."""
+    return exact_copies.mark_copies(spark.read.parquet(f"{folder}/documents.parquet"))
