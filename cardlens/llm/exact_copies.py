@@ -2,7 +2,8 @@
 
 All documents start in one group.  Every round splits each group by its texts' next bytes: 64 of them,
 then 4,096, 65,536 and at last 1,048,576 at a time.  A document alone in its group is done, and so is a group whose texts have
-ended, since its members then agree in every byte.  No digest decides on equality.
+ended, since its members then agree in every byte.  No digest decides on equality; a bit filter over
+the groups' keys only spares documents that are surely alone from carrying their text through the shuffle.
 Unlike texts part after the first round, so that only copies and near copies are read to the end.
 """
 
@@ -11,9 +12,12 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.llm.membership import KeyFilter
 from cardlens.plans.workspace import write_and_reload
 
 FIRST_WIDTHS = (64, 1 << 12, 1 << 16)
@@ -29,6 +33,17 @@ def plain_text(text: Column | str) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER_CASE, UPPER_CASE.lower())
 
 
+def _may_share(groups: DataFrame) -> Column:
+    """Whether a row's key may be one of `groups`; never false for one that is."""
+    key = F.xxhash64(*KEYS)
+    known = groups.sparkSession.sparkContext.broadcast(KeyFilter.of(groups, key))
+
+    def has(keys: pa.Array) -> pa.Array:
+        return pa.array(known.value.has(keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return F.arrow_udf(has, "boolean")(key)
+
+
 def _split_groups(rows: DataFrame, width: int) -> DataFrame:
     """Rows after one round: keep_id and group_size once they are known, else the new group and the bytes left."""
     cut = rows.select(
@@ -41,6 +56,7 @@ def _split_groups(rows: DataFrame, width: int) -> DataFrame:
     hot = shared.filter(F.col("size") > limit).select(*KEYS, F.struct("size", "top", "next").alias("hot"))
     other = shared.filter(F.col("size") <= limit).select(*KEYS, F.lit(0).alias("deal"), F.struct("size", "top", "next").alias("other"))
     deal = F.when(F.col("hot").isNotNull(), 1 + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16))).otherwise(0).cast("int")
+    cut = cut.withColumn("rest", F.when(_may_share(shared), F.col("rest")))
     found = cut.join(F.broadcast(hot), KEYS, "left").withColumn("deal", deal).join(other, [*KEYS, "deal"], "left")
     found = found.withColumn("found", F.coalesce("hot", "other"))
     done = F.col("found").isNull() | F.col("ended")
