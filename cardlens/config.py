@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The 19 spending categories, in feature order, with the prefix of each
 # category's share column in the customer feature table.
@@ -72,3 +72,7 @@ class Settings:
 
 
 DEFAULT_SETTINGS = Settings()
+
+# The period after the fitted one, of the same length, in which customers are scored again.
+LATER_SETTINGS = replace(
+    DEFAULT_SETTINGS, feature_start=dt.date(2026, 2, 1), feature_end=dt.date(2026, 4, 8), months=((2026, 2), (2026, 3), (2026, 4)))

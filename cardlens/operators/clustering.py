@@ -290,12 +290,13 @@ def distinctive_feature_counts(profile: DataFrame, names: DataFrame, threshold:
 
 # Models -----------------------------------------------------------------------
 
-def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 100, partitions: int = 64) -> KMeansModel:
+def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 100, per_partition: int = 50_000) -> KMeansModel:
     """Fit K-Means; the same customers give the same model however they were stored.
 
     The seeded start depends on which rows share a partition and in what order, so
-    customers are dealt by id into a fixed number of partitions and sorted there.
+    customers are dealt by id into partitions of about ``per_partition`` and sorted there.
     """
+    partitions = max(8, math.ceil(vectors.count() / per_partition))
     dealt = vectors.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     data = dealt.select(array_to_vector("v").alias("features"))
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
@@ -306,6 +307,56 @@ def assign(model: KMeansModel, vectors: DataFrame, keep: Sequence[str] = ("custo
     return model.transform(data).select(*keep, "v", F.col("prediction").cast("int").alias("cluster"))
 
 
+@dataclass(frozen=True)
+class SegmentModel:
+    """All that assigning a customer to a segment needs: scaler, centres in its units, one name per centre."""
+
+    scaler: Scaler
+    centres: tuple[tuple[float, ...], ...]
+    names: tuple[str, ...] = ()
+
+    def assign(self, features: DataFrame) -> DataFrame:
+        """customer_id, cluster, cluster_name, distance and next_distance for every feature row.
+
+        The cluster is the nearest centre by Euclidean distance, ties to the smaller number.  Nothing is learned
+        here, so a row never depends on the others.
+        """
+        vectors = standardize(features, self.scaler)
+        away = F.array_sort(F.array(*[
+            F.struct(distance(F.col("v"), F.array(*map(F.lit, centre))).alias("distance"), F.lit(i).alias("cluster"))
+            for i, centre in enumerate(self.centres)]))
+        names = F.array(*[F.lit(name) for name in self.names or map(str, range(len(self.centres)))])
+        ranked = vectors.select("customer_id", away.alias("near"))
+        nearest = F.col("near")[0]
+        return ranked.select(
+            "customer_id", nearest["cluster"].alias("cluster"), names[nearest["cluster"]].alias("cluster_name"),
+            nearest["distance"].alias("distance"), F.col("near")[1]["distance"].alias("next_distance"))
+
+    def centres_in_units_of(self, scaler: Scaler) -> np.ndarray:
+        """The centres, one per row, in the standardised units of another model."""
+        values = np.array(self.centres) * np.array(self.scaler.stds) + np.array(self.scaler.means)
+        spread = np.array(scaler.stds)
+        return np.where(spread > 0, (values - np.array(scaler.means)) / np.where(spread > 0, spread, 1.0), 0.0)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as two small tables below ``path``."""
+        save_scaler(spark, self.scaler, f"{path}/scaler")
+        rows = [(i, name, list(centre)) for i, (name, centre) in enumerate(zip(self.names, self.centres, strict=True))]
+        spark.createDataFrame(rows, "cluster int, cluster_name string, centre array<double>").coalesce(1).write.parquet(f"{path}/centres")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SegmentModel:
+        """Read a model that ``save`` wrote."""
+        rows = spark.read.parquet(f"{path}/centres").orderBy("cluster").collect()
+        return cls(load_scaler(spark, f"{path}/scaler"), tuple(tuple(r.centre) for r in rows), tuple(r.cluster_name for r in rows))
+
+
+def match_centres(earlier: np.ndarray, later: np.ndarray) -> tuple[int, ...]:
+    """For each later centre the earlier one it continues: one to one, at the smallest summed distance."""
+    far = np.linalg.norm(later[:, None, :] - earlier[None, :, :], axis=2)
+    return min(itertools.permutations(range(len(earlier))), key=lambda order: sum(far[i, j] for i, j in enumerate(order)))
+
+
 def persona_names(profile: DataFrame, labels: Sequence[int] | None = None) -> dict[str, str]:
     """Map cluster names of a profile to persona names, one persona per cluster.
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
 from cardlens.operators import (
-    approx, clean, codes, cohorts, distributions, features, geography, profiling, quality, reports, segments,
-    transactions,
+    approx, clean, codes, cohorts, deliveries, distributions, features, geography, merchants, profiling, quality, reports,
+    segments, transactions,
 )
 from cardlens.plans import extracts, rebuild, sampling
 from cardlens.plans.layers import Layers
@@ -82,6 +82,33 @@ def missing_location_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean.missing_location_rows(_layers(spark, root).silver_transactions)
 
 
+def deduplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per real transaction with its delivery history.
+
+    Writes the table, the rows and spend removed, and the numbers that different transactions share.
+    """
+    layers = _layers(spark, root)
+    table = publish(deliveries.deduplicate(layers.silver_transactions), "unique-transactions")
+    removed = publish(deliveries.removed_repeats(table, layers.settings), "removed-repeats").first()
+    shared = publish(deliveries.shared_numbers(table, layers.settings), "shared-transaction-numbers").count()
+    log.info("transactions: %d rows with a spend of %.2f were repeats; %d numbers belong to several transactions",
+             removed["rows_removed"], removed["spend_removed"], shared)
+    return table
+
+
+def merchant_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical name of every merchant text; also writes the totals per canonical name."""
+    layers = _layers(spark, root)
+    publish(merchants.merchant_totals(layers.silver_transactions, layers.settings), "merchant-totals")
+    return publish(merchants.merchant_names(layers.silver_transactions, layers.settings), "merchant-names")
+
+
+def promote_local_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants that trade only in the home state, and the segment to promote each to."""
+    layers = _layers(spark, root)
+    return merchants.local_merchants(layers.scoped, layers.settings)
+
+
 # Code dictionary -----------------------------------------------------------
 
 def code_frequency(spark: SparkSession, root: str) -> DataFrame:

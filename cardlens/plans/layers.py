@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.config import DEFAULT_SETTINGS, Settings
+from cardlens.config import DEFAULT_SETTINGS, LATER_SETTINGS, Settings
 from cardlens.operators import clean, codes, features, segments
 from cardlens.sources.customer_file import load_customer_file
 from cardlens.sources.tables import TableFolder
@@ -69,6 +69,12 @@ class Layers:
             self.silver_transactions, self.silver_customers, self.category_mart, self.settings
         )
 
+    @cached_property
+    def later_features(self) -> DataFrame:
+        """The feature table of the later period, from the transactions that followed."""
+        later = clean.clean_transactions(self.tables.later_transactions())
+        return features.customer_features(later, self.silver_customers, self.category_mart, LATER_SETTINGS)
+
     @cached_property
     def segment_members(self) -> DataFrame:
         return self.tables.segment_members()

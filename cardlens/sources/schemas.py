@@ -22,6 +22,10 @@ CUSTOMER_FIELDS: tuple[str, ...] = (
     "primary_flag",
 )
 
+# The fields of a code dictionary file and of a category rule file.
+CODE_FIELDS: tuple[str, ...] = ("mcc", "txn_count", "label")
+RULE_FIELDS: tuple[str, ...] = ("mcc", "label", "category")
+
 SERVICE_FLAGS: tuple[str, ...] = (
     "svc_wealth", "svc_payroll", "svc_merchant", "svc_treasury", "svc_pling", "svc_able",
 )
@@ -42,6 +46,7 @@ def _strings(names: tuple[str, ...]) -> str:
 # Declared schemas of the input tables, so scans never infer them.
 INPUT_SCHEMAS: dict[str, str] = {
     "card_transactions": _strings(TRANSACTION_FIELDS) + ", export_file string, received_at timestamp",
+    "later_transactions": _strings(TRANSACTION_FIELDS) + ", export_file string, received_at timestamp",
     "export_lines": "line_id bigint, file_name string, line_no bigint, line string",
     "customer_records": _strings(CUSTOMER_FIELDS),
     "segment_members": "customer_id string, cluster int, cluster_name string",

@@ -14,6 +14,14 @@ class MissingInputError(FileNotFoundError):
     """Raised when a required input table is absent."""
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on the local disk or on any storage that the session reaches."""
+    if "://" in path:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
+    return os.path.exists(path)
+
+
 class TableFolder:
     """Reads named Parquet tables under one root folder.
 
@@ -31,12 +39,7 @@ class TableFolder:
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        path = self.path(name)
-        if "://" in path:
-            jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            return bool(fs.exists(jvm_path))
-        return os.path.exists(path)
+        return path_exists(self.spark, self.path(name))
 
     def require(self, *names: str) -> None:
         missing = [n for n in names if not self.exists(n)]
@@ -53,6 +56,9 @@ class TableFolder:
     def card_transactions(self) -> DataFrame:
         return self.read("card_transactions")
 
+    def later_transactions(self) -> DataFrame:
+        return self.read("later_transactions")
+
     def export_lines(self) -> DataFrame:
         return self.read("export_lines")
 

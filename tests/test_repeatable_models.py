@@ -4,7 +4,6 @@ import random
 
 from cardlens.operators import clustering
 from cardlens.operators.geography import geo_features
-from cardlens.plans import segmentation
 from cardlens.plans.workspace import new_folder
 
 
@@ -19,19 +18,21 @@ def test_same_segments_for_any_partitioning(spark):
     assert all(f == found[0] for f in found)
 
 
-def test_reloaded_model_and_scaler_reproduce_the_segments(spark):
+def test_reloaded_model_reproduces_the_segments(spark):
     rng = random.Random(6)
     columns = ("a", "b")
     rows = [(str(n), rng.gauss(n % 2 * 5, 1.0), None if n % 7 == 0 else rng.random()) for n in range(100)]
     features = spark.createDataFrame(rows, "customer_id string, a double, b double")
     scaler = clustering.fit_scaler(features, columns)
     vectors = clustering.standardize(features, scaler)
-    model = clustering.fit_kmeans(vectors, 3)
+    fitted = clustering.fit_kmeans(vectors, 3)
+    model = clustering.SegmentModel(scaler, tuple(tuple(map(float, c)) for c in fitted.clusterCenters()), ("x", "y", "z"))
     folder = new_folder(spark, "fitted")
-    clustering.save_scaler(spark, scaler, f"{folder}/scaler")
-    model.save(f"{folder}/model")
-    expected = {r.customer_id: r.cluster for r in clustering.assign(model, vectors).collect()}
-    assert {r.customer_id: r.cluster for r in segmentation.score_features(spark, folder, features).collect()} == expected
+    model.save(spark, folder)
+    expected = {r.customer_id: r.cluster for r in clustering.assign(fitted, vectors).collect()}
+    found = clustering.SegmentModel.load(spark, folder).assign(features).collect()
+    assert {r.customer_id: r.cluster for r in found} == expected
+    assert all(r.cluster_name == "xyz"[r.cluster] and 0 <= r.distance <= r.next_distance for r in found)
 
 
 def test_geo_features_by_hand(spark):
