@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
 from cardlens.operators import (
-    approx, clean, codes, cohorts, deliveries, distributions, features, geography, merchants, profiling, quality, reports,
-    segments, transactions,
+    approx, clean, codes, cohorts, deliveries, distributions, features, geography, merchants, profiling, pseudonyms, quality,
+    reports, segments, transactions,
 )
 from cardlens.plans import extracts, rebuild, sampling
 from cardlens.plans.layers import Layers
@@ -581,6 +583,31 @@ def sample_customers(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/customers")
 
 
+class AnonymizationError(RuntimeError):
+    """Raised when an anonymised copy still holds an original customer id."""
+
+
+def anonymize_tables(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Write shareable copies of the transaction, customer and segment tables; returns the transactions.
+
+    Customer ids and transaction numbers become pseudonyms and addresses go; the copies still link up.  ``secret`` defaults to
+    the environment variable PSEUDONYM_SECRET, so that later copies link to earlier ones; without
+    either, a new one is drawn and forgotten.  Raises an error if an original customer id is left.
+    """
+    secret = secret or os.environ.get("PSEUDONYM_SECRET", "").encode() or secrets.token_bytes(32)
+    tables = _layers(spark, root).tables
+    originals = [tables.card_transactions().select(*TRANSACTION_FIELDS), tables.customer_records(), tables.segment_members()]
+    copies = [
+        publish(pseudonyms.anonymize(originals[0], secret, ("customer_id", "txn_number"), ("address",)), "anonymous-transactions"),
+        publish(pseudonyms.anonymize(originals[1], secret), "anonymous-customers"),
+        publish(pseudonyms.anonymize(originals[2], secret), "anonymous-segments"),
+    ]
+    left = pseudonyms.left_over_ids(copies, originals)
+    if left:
+        raise AnonymizationError(f"{left} original customer ids are left in the copies")
+    return copies[0]
+
+
 def rebuild_layers(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild bronze, silver and gold and publish them in the folder that `layers_folder` names."""
     return rebuild.rebuild_layers(spark, root, layers_folder(spark, root))
