@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.examples import labelled_excerpts
 from cardlens.llm.word_cache import SpanCache
+from cardlens.llm.worker_memory import release_memory
 from cardlens.llm.words import mix, ranges, span_hashes, text_slices, word_spans
 
 UNKNOWN = "und"
@@ -225,5 +226,7 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
         for texts in batches:
             names, scores = zip(*predictor(texts), strict=True) if len(texts) else ((), ())
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+        del predictor
+        release_memory()
 
     return F.arrow_udf(run, "struct<lang_pred string, score double>")(text)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.word_cache import SpanCache
+from cardlens.llm.worker_memory import release_memory
 from cardlens.llm.words import span_hashes, text_slices, word_spans
 
 WINDOW = 2048
@@ -46,6 +47,10 @@ class WordEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return lengths, np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
 
+    def forget(self) -> None:
+        """Drop the words encoded so far."""
+        self._words.clear()
+
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, with the end id last."""
         for _, data, offsets in text_slices(texts):
@@ -180,6 +185,9 @@ def pack_documents(
         packer.finish()
         if packer.pieces:
             yield _batch(packer.pieces)
+        del packer
+        encoder.forget()
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECE_SCHEMA)
 

@@ -3,7 +3,8 @@
 The automata come from labelled credentials by grammar inference: their prefix tree is
 folded by merging states whose continuations are statistically compatible, and transition
 counts become probabilities.  Every candidate token in a text is scored by how much
-likelier a credential automaton makes it than an automaton learned from ordinary tokens.
+likelier a credential automaton makes it than an automaton learned from ordinary tokens, so
+a letters-only credential is found and a long plain word is not.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import math
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +25,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LONG_VALUE = re.compile(r"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{12}")
 LONG_HEX = re.compile(r"[0-9a-f]{16}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
-DIGIT = re.compile(r"[0-9]")
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+ORDINARY = "ordinary"
+TOKENS_KEPT = 1 << 16  # verdicts remembered per task
 SPANS = "array<struct<kind string, start int, end int>>"
 
 
@@ -40,16 +43,16 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def candidate_spans(text: str, least: int = 12) -> Iterator[tuple[int, int]]:
-    """Start and end of every token of `least` or more characters that holds a digit."""
-    at = 0
-    while digit := DIGIT.search(text, at):
-        start = digit.start()
-        while start > at and TOKEN.match(text[start - 1]):
-            start -= 1
-        at = TOKEN.match(text, digit.start()).end()
-        if at - start >= least:
-            yield start, at
+def free_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of every token of 12 or more characters that no span touches; spans come by start."""
+    edges = iter(sorted((start, end) for _, start, end in spans))
+    taken = next(edges, None)
+    for token in TOKEN.finditer(text):
+        start, end = token.span()
+        while taken and taken[1] <= start:
+            taken = next(edges, None)
+        if not (taken and taken[0] < end):
+            yield start, end
 
 
 class Automaton:
@@ -139,25 +142,31 @@ class Automaton:
 
 
 class FormatModel:
-    """One automaton per kind of credential, with the score that nearly all of its examples reach."""
+    """One automaton per kind of credential, with the score that nearly all of its examples reach, and one for ordinary tokens."""
 
     def __init__(self, examples: dict[str, list[str]], confidence: float, missed: float):
         self.formats = []
         for kind, strings in sorted(examples.items()):
+            if kind == ORDINARY:
+                continue
             automaton = Automaton(strings).merge_states(confidence)
             scores = sorted(automaton.score(s) for s in strings)
             lengths = sorted(map(len, strings))
             self.formats.append((kind, automaton, scores[int(missed * len(scores))], lengths[int(missed * len(lengths))]))
+        self.ordinary = Automaton(examples[ORDINARY]).merge_states(confidence) if examples.get(ORDINARY) else None
 
     def matches(self, token: str) -> bool:
-        return any(len(token) >= shortest and automaton.score(token) >= least for _, automaton, least, shortest in self.formats)
+        """Whether the token fits a credential format, and fits it better than it fits ordinary text."""
+        scores = [automaton.score(token) for _, automaton, least, shortest in self.formats if len(token) >= shortest and automaton.score(token) >= least]
+        return bool(scores) and (self.ordinary is None or max(scores) > self.ordinary.score(token))
 
 
-def labelled_credentials(text: str | None) -> list[tuple[str, str]]:
-    """(kind, credential) of the fixed patterns in a text; of an assignment only the value."""
+def labelled_tokens(text: str | None) -> list[tuple[str, str]]:
+    """(kind, credential) of the fixed patterns in a text, of an assignment only the value; and all other long tokens as ordinary."""
     text = text or ""
     spans = pattern_spans(text)
-    return [(kind, ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]) for kind, start, end in spans]
+    found = [(kind, ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]) for kind, start, end in spans]
+    return found + [(ORDINARY, text[start:end]) for start, end in free_tokens(text, spans)]
 
 
 def learn_formats(
@@ -165,7 +174,7 @@ def learn_formats(
 ) -> FormatModel:
     """Infer the credential formats from what the fixed patterns label in `text`.
 
-    All documents are searched; up to `per_kind` different credentials of each kind, chosen by
+    All documents are searched; up to `per_kind` different credentials of each kind, and as many ordinary tokens, chosen by
     hash, come to the driver as examples.  `missed` is the share of examples that may fall
     below a format's threshold.  Without any label the model is empty and matches nothing.
     """
@@ -173,7 +182,7 @@ def learn_formats(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
         for texts in batches:
-            yield pa.array([[{"kind": k, "value": v} for k, v in labelled_credentials(t)] for t in texts.to_pylist()], kind)
+            yield pa.array([[{"kind": k, "value": v} for k, v in set(labelled_tokens(t))] for t in texts.to_pylist()], kind)
 
     found = F.arrow_udf(run, "array<struct<kind string, value string>>")(F.col("text").cast("string"))
     by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
@@ -187,17 +196,11 @@ def learn_formats(
     return FormatModel(examples, confidence, missed)
 
 
-def all_spans(text: str | None, model: FormatModel) -> list[tuple[str, int, int]]:
+def all_spans(text: str | None, matches: Callable[[str], bool]) -> list[tuple[str, int, int]]:
     """The fixed patterns' spans, and as kind `format` the tokens outside them that fit a learned format."""
     text = text or ""
     found = pattern_spans(text)
-    edges = iter(sorted((start, end) for _, start, end in found))
-    taken, added = next(edges, None), []
-    for start, end in candidate_spans(text):
-        while taken and taken[1] <= start:
-            taken = next(edges, None)
-        if not (taken and taken[0] < end) and model.matches(text[start:end]):
-            added.append(("format", start, end))
+    added = [("format", start, end) for start, end in free_tokens(text, found) if matches(text[start:end])]
     order = (*KINDS, "format")
     return sorted(found + added, key=lambda s: (s[1], order.index(s[0])))
 
@@ -207,8 +210,9 @@ def secret_spans(text: Column | str, model: FormatModel) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        matches = lru_cache(TOKENS_KEPT)(model.matches)
         for texts in batches:
-            found = ([{"kind": k, "start": a, "end": b} for k, a, b in all_spans(t, model)] for t in texts.to_pylist())
+            found = ([{"kind": k, "start": a, "end": b} for k, a, b in all_spans(t, matches)] for t in texts.to_pylist())
             yield pa.array(found, kind)
 
     return F.arrow_udf(run, SPANS)(text)
@@ -217,18 +221,19 @@ def secret_spans(text: Column | str, model: FormatModel) -> Column:
 def mask_secrets(text: Column | str, model: FormatModel, mask: str = "[SECRET]") -> Column:
     """The text with every found span replaced by `mask`, overlapping ones by a single one; null stays null."""
 
-    def masked(text: str | None) -> str | None:
+    def masked(text: str | None, matches: Callable[[str], bool]) -> str | None:
         if text is None:
             return None
         parts, at = [], 0
-        for _, start, end in all_spans(text, model):
+        for _, start, end in all_spans(text, matches):
             if start >= at:
                 parts += [text[at:start], mask]
             at = max(at, end)
         return "".join(parts) + text[at:]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matches = lru_cache(TOKENS_KEPT)(model.matches)
         for texts in batches:
-            yield pa.array(map(masked, texts.to_pylist()), pa.string())
+            yield pa.array([masked(text, matches) for text in texts.to_pylist()], pa.string())
 
     return F.arrow_udf(run, "string")(text)

@@ -23,11 +23,12 @@ class SpanCache:
     results never depend on it.
     """
 
-    def __init__(self, compute: Compute, dtype: type, limit: int = 1_200_000):
+    def __init__(self, compute: Compute, dtype: type, limit: int = 400_000):
         self._compute, self._dtype, self._limit = compute, dtype, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all spans."""
         self._keys, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._starts, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._values, self._used = np.zeros(1 << 16, self._dtype), 0
@@ -36,7 +37,7 @@ class SpanCache:
         """The row of every span; rows stay valid until the next call."""
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self._keys) + len(distinct) > self._limit:
-            self._clear()
+            self.clear()
         at = np.searchsorted(self._keys, distinct)
         known = np.zeros(len(distinct), bool)
         inside = at < len(self._keys)

@@ -7,6 +7,7 @@ Null texts count as empty.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+LONG_SPAN = 128  # from here on, crafted spans could share a polynomial hash modulo 2**64
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -78,7 +80,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, len(data))[: len(data)], dtype=np.uint64, out=sums[1:])
     spans = (sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts]
-    return mix(spans + (ends - starts).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
+    hashes = mix(spans + (ends - starts).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
