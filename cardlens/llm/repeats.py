@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.membership import KeyFilter
+from cardlens.llm.worker_memory import release_memory
 from cardlens.llm.words import IS_SPACE, ranges, run_hashes, span_hashes, text_slices, window_hashes, word_spans
 from cardlens.plans.workspace import write_and_reload
 
@@ -72,6 +73,7 @@ def repeated_spans(documents: DataFrame, length: int = 50, seed_words: int = 15)
             for hashes, first, ids, seeds, begin, end in _reach_rows(batch, length, seed_words):
                 owner = ids[np.searchsorted(first, begin, "right") - 1]
                 yield _batch([seeds, run_hashes(hashes, begin, end + length), owner, begin, end - begin + 1])
+        release_memory()
 
     forms = (
         texts.mapInArrow(reaches, REACHES).groupBy("seed", "digest")
@@ -100,6 +102,7 @@ def repeated_spans(documents: DataFrame, length: int = 50, seed_words: int = 15)
                     np.repeat(seeds[open_], counts), run_hashes(hashes, single, single + length), np.repeat(owner[open_], counts),
                     single - np.repeat(text_start[open_], counts), np.ones(len(single), np.int64),
                 ])
+        release_memory()
 
     found = write_and_reload(texts.mapInArrow(matches, REACHES), "repeat-matches")
     earliest = found.groupBy("seed", "digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.llm.worker_memory import release_memory
+
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -235,5 +237,6 @@ def mask_secrets(text: Column | str, model: FormatModel, mask: str = "[SECRET]")
         matches = lru_cache(TOKENS_KEPT)(model.matches)
         for texts in batches:
             yield pa.array([masked(text, matches) for text in texts.to_pylist()], pa.string())
+        release_memory()
 
     return F.arrow_udf(run, "string")(text)
