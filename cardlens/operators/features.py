@@ -1,17 +1,15 @@
 """The gold behavioural profile: 55 features per known, active customer.
 
-The feature table needs two passes over the fact rows.  Pass one is a single
-aggregation by customer that fuses spend statistics, category spend,
-weekend counts and per-month spend, rows and active days.  Pass two groups
-by (customer, merchant) and then by customer for the loyalty features.  Both
-aggregations combine map-side, so a customer holding a large share of all
-rows never reaches one task uncombined; the joins that follow are between
-customer-level tables.
+No aggregate over fact rows keeps a growing state per customer, and the fact rows are read twice.
+Totals, deviations, categories, months and active days are one aggregation with fixed-size buffers.  Counts per
+(customer, merchant, amount) give both the exact median and the loyalty features.  All combine before the shuffle,
+so a customer holding a large share of all rows never reaches one task uncombined; the joins that follow are
+between customer-level tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS, Settings
 from cardlens.functions.columns import (
@@ -59,35 +57,51 @@ def _month_tags(settings: Settings) -> list[tuple[str, int]]:
     return [(f"m{i}", y * 100 + m) for i, (y, m) in enumerate(settings.months)]
 
 
-def customer_aggregates(rows: DataFrame, mart: DataFrame,
-                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """One fused aggregation per customer id (NULL id is one group).
+def purchase_counts(rows: DataFrame) -> DataFrame:
+    """Rows ``n`` per customer id, merchant and amount; what is built on it shares one shuffle."""
+    return rows.groupBy("customer_id", "merchant", "amount").agg(F.count(F.lit(1)).alias("n"))
 
-    Produces exact spend totals (in minor units) per category and per month, counts,
-    distinct active days per month (a set of at most 31 dates each), the
-    exact median and the sample deviation.
+
+def median_amounts(purchases: DataFrame) -> DataFrame:
+    """Exact median amount per customer id, ranked over distinct amounts with their counts."""
+    counts = purchases.groupBy("customer_id", "amount").agg(F.sum("n").alias("n"))
+    own = Window.partitionBy("customer_id")
+    placed = counts.select(
+        "customer_id", "amount", F.sum("n").over(own.orderBy("amount")).alias("upto"), F.sum("n").over(own).alias("all"))
+    upper = F.min(F.when(2 * F.col("upto") > F.col("all"), F.col("amount")))
+    lower = F.min(F.when(2 * F.col("upto") >= F.col("all"), F.col("amount")))
+    return placed.groupBy("customer_id").agg(((lower + upper) / 2).alias("_median"))
+
+
+def join_ids(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two tables with one row per customer id; the NULL id is a customer like any other."""
+    named = right.withColumnRenamed("customer_id", "_id")
+    return left.join(named, left["customer_id"].eqNullSafe(named["_id"]), "left").drop("_id")
+
+
+def customer_aggregates(rows: DataFrame, mart: DataFrame | None = None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row of totals per customer id (the NULL id is one group).
+
+    Spend (in exact minor units), counts and the sample deviation; spend, rows and distinct days per compared month; spend
+    per category when the category ``mart`` is given.  A month's days are kept as one bit each.
     """
-    tagged = with_category(rows, mart, settings.default_category, settings)
     amt = minor_units("amount", settings.money_scale)
-    month = _month_key()
+    month, day = _month_key(), F.expr("shiftleft(1L, day(txn_date))")
     aggs = [
         F.sum(amt).alias("_total"),
         F.count(F.lit(1)).alias("_rows"),
-        F.median("amount").alias("_median"),
         F.stddev_samp("amount").alias("_std"),
         F.max("amount").alias("_max"),
         F.min("amount").alias("_min"),
         F.count_if(is_weekend("txn_date")).alias("_weekend"),
     ]
-    for i, (category, _) in enumerate(settings.categories):
-        aggs.append(F.sum(F.when(F.col("category") == category, amt)).alias(f"_cat{i}"))
+    if mart is not None:
+        aggs += [F.sum(F.when(F.col("category") == category, amt)).alias(f"_cat{i}") for i, (category, _) in enumerate(settings.categories)]
     for tag, key in _month_tags(settings):
         in_month = month == F.lit(key)
-        aggs += [
-            F.sum(F.when(in_month, amt)).alias(f"_{tag}_spend"),
-            F.count_if(in_month).alias(f"_{tag}_rows"),
-            F.size(F.collect_set(F.when(in_month, F.col("txn_date")))).alias(f"_{tag}_days"),
-        ]
+        aggs += [F.sum(F.when(in_month, amt)).alias(f"_{tag}_spend"), F.count_if(in_month).alias(f"_{tag}_rows"),
+                 F.bit_count(F.coalesce(F.bit_or(F.when(in_month, day)), F.lit(0).cast("long"))).alias(f"_{tag}_days")]
+    tagged = rows if mart is None else with_category(rows, mart, settings.default_category, settings)
     return tagged.groupBy("customer_id").agg(*aggs)
 
 
@@ -140,14 +154,14 @@ def trend_columns(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
     ]
 
 
-def merchant_features(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def merchant_features(purchases: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Loyalty features from visits v and spend s per (customer, merchant) group.
 
     A NULL merchant is a group but not a unique merchant.
     """
     amt = minor_units("amount", settings.money_scale)
-    groups = rows.groupBy("customer_id", "merchant").agg(
-        F.count(F.lit(1)).alias("v"), F.sum(amt).alias("s")
+    groups = purchases.groupBy("customer_id", "merchant").agg(
+        F.sum("n").alias("v"), F.sum(F.col("n") * amt).alias("s")
     )
     per_customer = groups.groupBy("customer_id").agg(
         F.count("merchant").alias("unique_merchants"),
@@ -196,11 +210,11 @@ def demographic_columns() -> list[Column]:
 
 # Individual feature groups ------------------------------------------------
 
-def spend_features(silver: DataFrame, customers: DataFrame, mart: DataFrame,
-                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def spend_features(silver: DataFrame, customers: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Seven spending statistics per clean customer with window rows."""
-    agg = customer_aggregates(window_rows(silver, settings), mart, settings)
-    known = agg.join(customers.select("customer_id"), "customer_id", "left_semi")
+    rows = window_rows(silver, settings)
+    known = customer_aggregates(rows, settings=settings).join(customers.select("customer_id"), "customer_id", "left_semi")
+    known = known.join(median_amounts(purchase_counts(rows)), "customer_id")
     return known.select("customer_id", *spend_columns(settings))
 
 
@@ -210,21 +224,21 @@ def category_shares(silver: DataFrame, mart: DataFrame, settings: Settings = DEF
     return agg.select("customer_id", *share_columns(settings))
 
 
-def temporal_features(silver: DataFrame, mart: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def temporal_features(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Weekend share, weekly rate and month-over-month daily spend per customer id."""
-    agg = customer_aggregates(window_rows(silver, settings), mart, settings)
+    agg = customer_aggregates(window_rows(silver, settings), settings=settings)
     return agg.select("customer_id", *temporal_columns(settings))
 
 
-def trend_features(silver: DataFrame, mart: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def trend_features(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Month-over-month change of the mean amount per customer id."""
-    agg = customer_aggregates(window_rows(silver, settings), mart, settings)
+    agg = customer_aggregates(window_rows(silver, settings), settings=settings)
     return agg.select("customer_id", *trend_columns(settings))
 
 
 def customer_merchant_features(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Merchant loyalty features per customer id over the feature window."""
-    return merchant_features(window_rows(silver, settings), settings)
+    return merchant_features(purchase_counts(window_rows(silver, settings)), settings)
 
 
 def demographic_features(customers: DataFrame, silver: DataFrame,
@@ -242,9 +256,10 @@ def customer_features(silver: DataFrame, customers: DataFrame, mart: DataFrame,
     businesses alike.
     """
     rows = window_rows(silver, settings)
-    agg = customer_aggregates(rows, mart, settings)
-    known = agg.join(customers, "customer_id", "inner")
-    merchants = merchant_features(rows, settings)
+    purchases = purchase_counts(rows)
+    known = customer_aggregates(rows, mart, settings).join(customers, "customer_id", "inner")
+    known = known.join(median_amounts(purchases), "customer_id")
+    merchants = merchant_features(purchases, settings)
     wide = known.select(
         "customer_id", "individual",
         *spend_columns(settings), *share_columns(settings), *temporal_columns(settings),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS, Settings
 from cardlens.functions.columns import safe_ratio
-from cardlens.operators.features import window_rows
+from cardlens.operators.features import join_ids, window_rows
 
 
 def geo_features(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -23,14 +23,17 @@ def geo_features(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
         "customer_id", "merchant", "amount", state.alias("state"), F.when(located & city.rlike(r"\p{L}"), city).alias("city"),
     )
     away = F.col("state") != settings.home_state
-    agg = rows.groupBy("customer_id").agg(
+    # Combined per merchant and place first, so the distinct counts never multiply the fact rows.
+    places = rows.groupBy("customer_id", "merchant", "state", "city").agg(F.sum("amount").alias("amount"))
+    merchants = places.where("state is not null and merchant is not null").groupBy("customer_id", "merchant").agg(
+        F.max(away.cast("int")).alias("away")).groupBy("customer_id").agg(
+        F.sum("away").alias("away_merchants"), F.count(F.lit(1)).alias("merchants"))
+    cities = places.groupBy("customer_id", "state", "city").agg(F.sum("amount").alias("amount")).groupBy("customer_id").agg(
         F.sum(F.when(~away, F.col("amount")).when(away, 0.0)).alias("home"),
         F.sum(F.when(F.col("state").isNotNull(), F.col("amount"))).alias("located"),
-        F.count_distinct("city", "state").alias("distinct_cities"),
-        F.count_distinct(F.when(away, F.col("merchant"))).alias("away_merchants"),
-        F.count_distinct(F.when(F.col("state").isNotNull(), F.col("merchant"))).alias("merchants"),
+        F.count("city").alias("distinct_cities"),
     )
-    return agg.select(
+    return join_ids(cities, merchants).select(
         "customer_id", safe_ratio(F.col("home"), F.col("located")).alias("home_spend_share"), "distinct_cities",
         safe_ratio(F.col("away_merchants"), F.col("merchants")).alias("away_merchant_share"),
     )

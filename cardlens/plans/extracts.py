@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import reports, segments
 from cardlens.plans.layers import Layers
+from cardlens.plans.workspace import write_and_reload
 from cardlens.sources.csv_files import write_csv
 
 
 def report_extracts(layers: Layers) -> dict[str, tuple[DataFrame, bool]]:
-    """The sixteen extracts: name -> (frame, small enough for a single file)."""
-    scoped = layers.scoped
-    seg = layers.segmented
+    """The sixteen extracts: name -> (frame, small enough for a single file).
+
+    The report scope and the segmented features are written once, so no extract starts from bronze again.
+    """
+    scoped = write_and_reload(layers.scoped, "report-scope")
+    seg = write_and_reload(layers.segmented, "segmented-features")
     return {
         "category_spend": (reports.category_spend(scoped, layers.category_mart, layers.settings), True),
         "daily_pattern": (reports.daily_pattern(scoped), True),

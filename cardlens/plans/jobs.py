@@ -163,8 +163,7 @@ def build_customer_features(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_spend_features(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    return features.spend_features(layers.silver_transactions, layers.silver_customers,
-                                   layers.category_mart, layers.settings)
+    return features.spend_features(layers.silver_transactions, layers.silver_customers, layers.settings)
 
 
 def customer_category_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +173,7 @@ def customer_category_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_temporal_features(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    return features.temporal_features(layers.silver_transactions, layers.category_mart, layers.settings)
+    return features.temporal_features(layers.silver_transactions, layers.settings)
 
 
 def customer_merchant_features(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +188,7 @@ def customer_demographic_features(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_trend_features(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
-    return features.trend_features(layers.silver_transactions, layers.category_mart, layers.settings)
+    return features.trend_features(layers.silver_transactions, layers.settings)
 
 
 # Spending reports ------------------------------------------------------------
@@ -393,9 +392,7 @@ def transaction_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.customer_activity(_layers(spark, root).silver_transactions).orderBy(
-        F.col("customer_id").asc_nulls_last()
-    )
+    return transactions.customer_activity(_layers(spark, root).silver_transactions)
 
 
 def activity_buckets(spark: SparkSession, root: str) -> DataFrame:

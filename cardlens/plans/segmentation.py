@@ -224,10 +224,10 @@ def select_k(spark: SparkSession, root: str, ks: Sequence[int] = range(2, 9)) ->
 
 def compare_feature_sets(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Clustering quality on all 55 features against the 41- and 33-feature sets."""
-    layers = _layers(spark, root)
+    features = write_and_reload(_layers(spark, root).customer_features, "features")
     rows = []
     for name, columns in clustering.FEATURE_SETS.items():
-        population, vectors = population_vectors(layers, columns)
+        population, vectors, _ = scale_population(features, columns)
         r = _evaluate(population, vectors, k, len(columns), columns)
         rows.append((name, len(columns), k, r["silhouette"], r["davies_bouldin"], r["calinski_harabasz"],
                      r["min_distinctive"]))

@@ -55,8 +55,9 @@ def publish(df: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        # A value's rows are gathered before writing, and a very common value is split, so files are neither tiny nor huge.
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

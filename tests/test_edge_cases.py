@@ -130,8 +130,8 @@ def test_month_ratios_and_weekly_rate(spark):
         {"customer_id": "A", "amount": 30.0, "txn_date": dt.date(2025, 12, 2)},
         {"customer_id": "B", "amount": 5.0, "txn_date": dt.date(2026, 1, 25)},
     ])
-    temporal = {r.customer_id: r for r in features.temporal_features(silver, _mart(spark)).collect()}
-    trend = {r.customer_id: r for r in features.trend_features(silver, _mart(spark)).collect()}
+    temporal = {r.customer_id: r for r in features.temporal_features(silver).collect()}
+    trend = {r.customer_id: r for r in features.trend_features(silver).collect()}
     assert temporal["A"].dec_to_nov_daily_spend_ratio == 0.75
     assert trend["A"].dec_to_nov_avg_amount_ratio == 1.5
     assert temporal["A"].avg_transactions_per_week == 0.42
