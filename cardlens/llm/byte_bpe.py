@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardlens.llm.word_cache import SpanCache
+from cardlens.llm.worker_memory import release_memory
 from cardlens.llm.words import IS_SPACE, ranges, span_hashes, text_slices
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -83,7 +84,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self._tokenizer = build_tokenizer(read_ranks(path))
-        self._pieces = SpanCache(self._encode_pieces, np.int32)
+        self._pieces = SpanCache(self._encode_pieces, np.int32, limit=1_200_000)
 
     def _encode_pieces(self, spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast([s.decode() for s in spans], add_special_tokens=False)]
@@ -119,12 +120,6 @@ def _byte_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(ordered, np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def _flat_ids(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Row offsets and all ids; a null list is empty."""
-    lengths = np.array(ids.value_lengths().fill_null(0), np.int64)
-    return np.concatenate(([0], np.cumsum(lengths))), np.asarray(ids.flatten(), np.int64)
-
-
 def decode_ids(ids: pa.ListArray, path: str) -> pa.Array:
     """The bytes that the ids stand for; a null list gives none."""
     table, starts, lengths = _byte_table(path)
@@ -157,6 +152,7 @@ def encode(text: Column | str, ranks_path: str) -> Column:
         encoder = _encoder(ranks_path)
         for texts in batches:
             yield encoder(texts)
+        release_memory()
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -171,5 +167,6 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for some in batches:
             yield decode_ids(some, ranks_path).cast(pa.binary())
+        release_memory()
 
     return F.arrow_udf(run, "binary")(ids)
