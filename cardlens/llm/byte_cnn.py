@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.examples import labelled_excerpts
+from cardlens.llm.examples import labelled_texts
 from cardlens.llm.words import text_slices
 
 WIDTH = 12
@@ -75,8 +75,11 @@ def text_scores(data: np.ndarray, offsets: np.ndarray, network: ByteNetwork, blo
     return 1 / (1 + np.exp(-np.clip(mean, -30, 30)))
 
 
-def fit_network(examples: list[tuple[str, str]], rounds: int = 16, batch: int = 24, rate: float = 0.01) -> ByteNetwork:
-    """Train on (label "0" or "1", text) by Adam; texts are drawn evenly from both labels."""
+def fit_network(examples: list[tuple[str, str]], rounds: int = 16, batch: int = 24, rate: float = 0.01, drawn: int = 16) -> ByteNetwork:
+    """Train on (label "0" or "1", text) by Adam; texts are drawn evenly from both labels.
+
+    A step reads each of its texts in up to `drawn` chunks, drawn anew every time from the whole text.
+    """
     network = ByteNetwork.start()
     groups = [[text.encode() for label, text in examples if label == wanted] for wanted in ("0", "1")]
     if not all(groups):
@@ -92,6 +95,11 @@ def fit_network(examples: list[tuple[str, str]], rounds: int = 16, batch: int =
         texts = [groups[k][rng.integers(len(groups[k]))] for k in labels]
         data = np.frombuffer(b"".join(texts), np.uint8)
         chunks, counts = chunk_windows(data, np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
+        if counts.max() > drawn:
+            text, first_chunk = np.repeat(np.arange(batch), counts), np.cumsum(counts) - counts
+            shuffled = np.lexsort((rng.random(len(chunks)), text))
+            chunks = chunks[shuffled[np.arange(len(chunks)) - first_chunk[text] < drawn]]
+            counts = np.minimum(counts, drawn)
         hidden, best, windows = pooled_responses(chunks, network)
         active = np.maximum(hidden, 0)
         logits = np.add.reduceat(active @ network.output + network.bias, np.cumsum(counts) - counts) / counts
@@ -116,15 +124,15 @@ def fit_network(examples: list[tuple[str, str]], rounds: int = 16, batch: int =
     return network
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 600, characters: int = 2000) -> ByteNetwork:
-    """Train on at most `per_label` documents (doc_id, text) per label (doc_id, quality), at most `characters` of each.
+def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 600) -> ByteNetwork:
+    """Train on at most `per_label` whole documents (doc_id, text) per label (doc_id, quality).
 
     Quality is 0 or 1; null ones are left out.  With one label only, all scores lean to it;
     with none they are 0.5.
     """
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     marked = labels.select(F.col("doc_id").alias("id"), F.col("quality").cast("string").alias("label"))
-    return fit_network(labelled_excerpts(texts, marked, per_label, characters))
+    return fit_network(labelled_texts(texts, marked, per_label))
 
 
 def quality_score(text: Column | str, network: ByteNetwork) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_excerpts(texts: DataFrame, labels: DataFrame, per_label: int, characters: int) -> list[tuple[str, str]]:
-    """(label, text) for up to `per_label` rows of each label, chosen by a hash of `id`.
+def labelled_texts(texts: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[str, str]]:
+    """(label, whole text) for up to `per_label` rows of each label, chosen by a hash of `id`.
 
     `texts` has the columns id and text, `labels` id and label; rows with a null are left out.
-    Of several texts with one id, the first in order is taken.  Of a text longer than `characters`, a stretch from a place given by the hash is taken.
-    Both bounds hold at any input size, so the chosen ids can be broadcast and the sample fits on the driver.
+    Of several texts with one id, the first in order is taken.  The bound holds at any input size, so the chosen
+    ids can be broadcast and the sample fits on the driver.
     """
     place = F.xxhash64("id", F.lit(7)).bitwiseAND((1 << 30) - 1)
     by_hash = Window.partitionBy("label").orderBy("place", "id")
@@ -22,7 +22,5 @@ def labelled_excerpts(texts: DataFrame, labels: DataFrame, per_label: int, chara
         .filter(F.col("rank") <= per_label)
     )
     known = texts.select("id", "text").dropna().join(F.broadcast(chosen), "id")
-    start = F.when(F.length("text") > characters, F.col("place") % (F.length("text") - characters)).otherwise(0).cast("int")
-    excerpt = F.substring(F.col("text"), start + 1, F.lit(characters)).alias("text")
-    sample = known.select("label", "rank", excerpt).groupBy("label", "rank").agg(F.min("text").alias("text"))
+    sample = known.groupBy("label", "rank").agg(F.min("text").alias("text"))
     return [(row.label, row.text) for row in sample.orderBy("label", "rank").collect()]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.examples import labelled_excerpts
+from cardlens.llm.examples import labelled_texts
 from cardlens.llm.word_cache import SpanCache
 from cardlens.llm.worker_memory import release_memory
 from cardlens.llm.words import mix, ranges, span_hashes, text_slices, word_spans
@@ -204,14 +204,14 @@ class Predictor:
                 yield (self._model.languages[k], float(np.clip(row[k], 0, 1))) if known else (UNKNOWN, 0.0)
 
 
-def learn_languages(documents: DataFrame, per_language: int = 150, characters: int = 1000) -> LanguageModel:
-    """Fit on at most `per_language` documents (doc_id, text, lang) per language, at most `characters` of each.
+def learn_languages(documents: DataFrame, per_language: int = 100) -> LanguageModel:
+    """Fit on at most `per_language` whole documents (doc_id, text, lang) per language.
 
     Rows with a null in one of these columns are left out.
     """
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     labels = documents.select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
-    return fit_language_model(labelled_excerpts(texts, labels, per_language, characters))
+    return fit_language_model(labelled_texts(texts, labels, per_language))
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:

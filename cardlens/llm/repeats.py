@@ -23,6 +23,7 @@ from cardlens.llm.words import IS_SPACE, ranges, run_hashes, span_hashes, text_s
 from cardlens.plans.workspace import write_and_reload
 
 REACHES = "seed long, digest long, doc_id long, start int, runs int"
+MATCHES = REACHES + ", body long"
 SPANS = "array<struct<start int, runs int>>"
 
 
@@ -46,32 +47,36 @@ def anchor_reaches(hashes: np.ndarray, first: np.ndarray, length: int, seed_word
 
 
 def _batch(columns: list[np.ndarray]) -> pa.RecordBatch:
-    seed, digest, ids, start, runs = columns
+    """Rows of REACHES, or of MATCHES if `columns` end with the checksum of the text."""
+    seed, digest, ids, start, runs, *body = columns
     arrays = [pa.array(seed.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(ids, pa.int64())]
     arrays += [pa.array(start, pa.int32()), pa.array(runs, pa.int32())]
-    return pa.RecordBatch.from_arrays(arrays, ["seed", "digest", "doc_id", "start", "runs"])
+    arrays += [pa.array(checksums, pa.int64()) for checksums in body]
+    return pa.RecordBatch.from_arrays(arrays, ["seed", "digest", "doc_id", "start", "runs", "body"][: len(arrays)])
 
 
 def _reach_rows(batch: pa.RecordBatch, length: int, seed_words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per slice of texts: word hashes, first words, ids, and the anchors' hashes, first and last runs."""
-    ids = batch.column(0).to_numpy(zero_copy_only=False)
+    """Per slice of texts: word hashes, first words, first row, and the anchors' hashes, first and last runs."""
     for row, data, offsets in text_slices(batch.column(1)):
         starts, ends, first = word_spans(data, offsets)
         hashes = span_hashes(data, starts, ends)
-        yield hashes, first, ids[row : row + len(offsets) - 1], *anchor_reaches(hashes, first, length, seed_words)
+        yield hashes, first, row, *anchor_reaches(hashes, first, length, seed_words)
 
 
 def repeated_spans(documents: DataFrame, length: int = 50, seed_words: int = 15) -> DataFrame:
-    """(doc_id, spans): where runs of `length` words start that also start in a document of smaller id.
+    """(doc_id, body, spans): where runs of `length` words start that also start in a document of smaller id.
 
     Each span stands for `runs` consecutive runs from word `start` on; together the covered words are the maximal repeats.  Documents without any have no row.
+    `body` is xxhash64 of the text, which tells documents with a common id apart.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null and text is not null")
+    checked = texts.withColumn("body", F.xxhash64("text"))
 
     def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, first, ids, seeds, begin, end in _reach_rows(batch, length, seed_words):
-                owner = ids[np.searchsorted(first, begin, "right") - 1]
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for hashes, first, row, seeds, begin, end in _reach_rows(batch, length, seed_words):
+                owner = ids[row + np.searchsorted(first, begin, "right") - 1]
                 yield _batch([seeds, run_hashes(hashes, begin, end + length), owner, begin, end - begin + 1])
         release_memory()
 
@@ -89,25 +94,26 @@ def repeated_spans(documents: DataFrame, length: int = 50, seed_words: int = 15)
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copied, edges = filters.value
         for batch in batches:
-            for hashes, first, ids, seeds, begin, end in _reach_rows(batch, length, seed_words):
-                owner = ids[np.searchsorted(first, begin, "right") - 1]
+            ids, bodies = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2))
+            for hashes, first, row, seeds, begin, end in _reach_rows(batch, length, seed_words):
+                text = np.searchsorted(first, begin, "right") - 1
+                owner, body, text_start = ids[row + text], bodies[row + text], first[text]
                 digests = run_hashes(hashes, begin, end + length)
-                text_start = first[np.searchsorted(first, begin, "right") - 1]
                 whole = copied.has(digests)
-                yield _batch([seeds[whole], digests[whole], owner[whole], (begin - text_start)[whole], (end - begin + 1)[whole]])
+                yield _batch([seeds[whole], digests[whole], owner[whole], (begin - text_start)[whole], (end - begin + 1)[whole], body[whole]])
                 open_ = edges.has(digests ^ owner.astype(np.int64).view(np.uint64))
                 counts = (end - begin + 1)[open_]
                 single = ranges(begin[open_], counts)
                 yield _batch([
                     np.repeat(seeds[open_], counts), run_hashes(hashes, single, single + length), np.repeat(owner[open_], counts),
-                    single - np.repeat(text_start[open_], counts), np.ones(len(single), np.int64),
+                    single - np.repeat(text_start[open_], counts), np.ones(len(single), np.int64), np.repeat(body[open_], counts),
                 ])
         release_memory()
 
-    found = write_and_reload(texts.mapInArrow(matches, REACHES), "repeat-matches")
+    found = write_and_reload(checked.mapInArrow(matches, MATCHES), "repeat-matches")
     earliest = found.groupBy("seed", "digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     later = found.join(earliest.filter("earliest < latest"), ["seed", "digest"]).filter(F.col("doc_id") > F.col("earliest"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "runs")).alias("spans"))
+    return later.groupBy("doc_id", "body").agg(F.collect_set(F.struct("start", "runs")).alias("spans"))
 
 
 def cut_words(texts: pa.Array, spans: pa.Array, length: int) -> pa.StructArray:
@@ -148,17 +154,19 @@ def remove_repeats(documents: DataFrame, length: int = 50, seed_words: int = 15)
     A word goes if it lies in a run of `length` words that also starts in a document of smaller doc_id,
     judged on the texts as given; the other words and the white space between them stay.  A null text becomes an empty one;
     rows with a null doc_id lose nothing and count for no other.  Rows that share a doc_id never
-    count as earlier than each other.
+    count as earlier than each other, and each loses what its own text repeats.
     """
-    spans = repeated_spans(documents, length, seed_words).withColumnRenamed("doc_id", "repeat_doc_id")
+    spans = repeated_spans(documents, length, seed_words)
+    # columns go by their place, so that no name of the input can clash
+    places = {name: f"column_{k}" for k, name in enumerate(documents.columns)}
+    text, held = F.col(places["text"]).cast("string"), documents.toDF(*places.values())
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found in batches:
             yield cut_words(texts, found, length)
 
-    cut = F.arrow_udf(run, "struct<text string, n_words long, n_removed long>")(F.col("text").cast("string"), "repeat_spans")
-    joined = documents.join(
-        spans.withColumnRenamed("spans", "repeat_spans").hint("shuffle_hash"), F.col("doc_id") == F.col("repeat_doc_id"), "left"
-    )
-    others = [F.col(c) for c in documents.columns if c not in ("text", "n_words", "n_removed")]
-    return joined.select(*others, cut.alias("cut")).select(*(c for c in documents.columns if c not in ("text", "n_words", "n_removed")), "cut.*")
+    cut = F.arrow_udf(run, "struct<text string, n_words long, n_removed long>")(text, "spans")
+    same = (F.col(places["doc_id"]) == F.col("doc_id")) & (F.xxhash64(text) == F.col("body"))
+    others = [F.col(place).alias(name) for name, place in places.items() if name not in ("text", "n_words", "n_removed")]
+    joined = held.join(spans.hint("shuffle_hash"), same, "left").select(*places.values(), cut.alias("found"))
+    return joined.select(*others, "found.*")
