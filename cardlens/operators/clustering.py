@@ -18,9 +18,11 @@ import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from cardlens.functions.components import smallest_reachable
 from cardlens.plans.broadcast import with_one_row
+from cardlens.plans.workspace import write_and_reload
 from cardlens.operators.distributions import exact_quantiles
 from cardlens.operators.features import FEATURE_COLUMNS
 from cardlens.operators.segments import segment_profiles
@@ -163,57 +165,66 @@ def centroids(vectors: DataFrame, label: str, dims: int) -> DataFrame:
 
 # Quality indices ------------------------------------------------------------
 
-def silhouette(vectors: DataFrame, label: str = "cluster", block_size: int = 2048) -> DataFrame:
+def distance_sums(x: np.ndarray, x_labels: np.ndarray, y: np.ndarray | None = None, y_labels: np.ndarray | None = None,
+                  rows: int = 256) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Summed distances from each vector of one tile to each cluster of the other: (labels, sums, counts) for x, then for y.
+
+    Without ``y``, the distances are those within x, and a vector's distance to itself does not count.  Each
+    distance is computed once, for ``rows`` vectors of x at a time.
+    """
+    own = y is None
+    y, y_labels = (x, x_labels) if own else (y, y_labels)
+    x_names, y_names = np.unique(x_labels), np.unique(y_labels)
+    x_member, y_member = x_labels[:, None] == x_names, y_labels[:, None] == y_names
+    forth, back = np.zeros((len(x), len(y_names))), np.zeros((len(y), len(x_names)))
+    y_norms = (y * y).sum(1)
+    for at in range(0, len(x), rows):
+        part = x[at:at + rows]
+        far = np.sqrt(np.maximum((part * part).sum(1)[:, None] + y_norms - 2.0 * part @ y.T, 0.0))
+        if own:
+            far[np.arange(len(part)), np.arange(at, at + len(part))] = 0.0
+        forth[at:at + rows] = far @ y_member
+        if not own:
+            back += far.T @ x_member[at:at + rows]
+    if own:
+        return [(y_names, forth, y_member.sum(0) - x_member)]
+    return [(y_names, forth, np.tile(y_member.sum(0), (len(x), 1))), (x_names, back, np.tile(x_member.sum(0), (len(y), 1)))]
+
+
+def silhouette(vectors: DataFrame, label: str = "cluster", block_size: int = 16384) -> DataFrame:
     """Exact mean silhouette with Euclidean distances.
 
-    The population is cut into blocks of at most ``block_size`` customers;
-    each task receives one (x block, y block) pair, so no group ever holds
-    more than two blocks, and computes per-customer, per-cluster distance
-    sums with NumPy.  The cost is quadratic in the population, as the exact
-    index requires.  Returns one row: silhouette, customers, clusters.
+    The population is cut into blocks of about ``block_size`` customers, smaller ones if that leaves fewer than
+    eight.  Every pair of blocks meets once, in a group of its own, so no group holds more than
+    two blocks.  The cost is quadratic in the population, as the exact index
+    requires.  Returns one row: silhouette, customers, clusters.
     """
     n = vectors.count()
-    blocks = max(1, math.ceil(n / block_size))
+    blocks = max(1, math.ceil(n / block_size), min(8, math.ceil(n / 1024)))
     keyed = vectors.select(
         F.monotonically_increasing_id().alias("_id"), F.col(label).cast("int").alias("_label"), "v"
     ).withColumn("_block", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int"))
-    # Row ids must be the same on the x and the y side, so fix them in a
-    # reliable checkpoint before the table is read twice.
+    # Row ids must stay the same however often the table is read.
     keyed = keyed.checkpoint(eager=True)
-    seq = F.sequence(F.lit(0), F.lit(blocks - 1))
-    xs = keyed.select(F.lit("x").alias("_role"), F.col("_block").alias("_xb"), F.explode(seq).alias("_yb"),
-                      "_id", "_label", "v")
-    ys = keyed.select(F.lit("y").alias("_role"), F.explode(seq).alias("_xb"), F.col("_block").alias("_yb"),
-                      "_id", "_label", "v")
-    out_schema = T.StructType([
-        T.StructField("_id", T.LongType()), T.StructField("_own", T.IntegerType()),
-        T.StructField("_to", T.IntegerType()), T.StructField("_sum", T.DoubleType()),
-        T.StructField("_cnt", T.LongType()),
-    ])
+    partner = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_partner")
+    paired = keyed.select("*", partner).select(
+        F.least("_block", "_partner").alias("_a"), F.greatest("_block", "_partner").alias("_b"), "_block", "_id", "_label", "v")
+    out_schema = "_id long, _own int, _to int, _sum double, _cnt long"
 
     def pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[pdf["_role"] == "x"]
-        y = pdf[pdf["_role"] == "y"]
-        if x.empty or y.empty:
-            return pd.DataFrame({c: [] for c in out_schema.fieldNames()})
-        xv = np.vstack(x["v"].to_numpy())
-        yv = np.vstack(y["v"].to_numpy())
-        d2 = (xv * xv).sum(1)[:, None] + (yv * yv).sum(1)[None, :] - 2.0 * xv @ yv.T
-        dist = np.sqrt(np.maximum(d2, 0.0))
-        same = x["_id"].to_numpy()[:, None] == y["_id"].to_numpy()[None, :]
-        dist[same] = 0.0
-        ylab = y["_label"].to_numpy()
-        frames = []
-        for lab in np.unique(ylab):
-            mask = ylab == lab
-            cnt = mask.sum() - same[:, mask].sum(1)
-            frames.append(pd.DataFrame({
-                "_id": x["_id"].to_numpy(), "_own": x["_label"].to_numpy(), "_to": int(lab),
-                "_sum": dist[:, mask].sum(1), "_cnt": cnt,
-            }))
-        return pd.concat(frames, ignore_index=True)
-
-    sums = xs.unionByName(ys).groupBy("_xb", "_yb").applyInPandas(pair_sums, out_schema)
+        tiles = [tile for _, tile in pdf.groupby("_block")]
+        if len(tiles) == 1 and pdf["_a"].iloc[0] != pdf["_b"].iloc[0]:
+            tiles = []  # the other block is empty
+        found = distance_sums(*(part for tile in tiles for part in (np.vstack(tile["v"].to_numpy()), tile["_label"].to_numpy()))) if tiles else []
+        frames = [
+            pd.DataFrame({
+                "_id": np.repeat(tile["_id"].to_numpy(), len(names)), "_own": np.repeat(tile["_label"].to_numpy(), len(names)),
+                "_to": np.tile(names, len(tile)), "_sum": sums.ravel(), "_cnt": counts.ravel()})
+            for tile, (names, sums, counts) in zip(tiles, found, strict=True)
+        ]
+        return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["_id", "_own", "_to", "_sum", "_cnt"])
+
+    sums = paired.groupBy("_a", "_b").applyInPandas(pair_sums, out_schema)
     per = sums.groupBy("_id", "_own", "_to").agg(F.sum("_sum").alias("_s"), F.sum("_cnt").alias("_c"))
     mean = F.try_divide(F.col("_s"), F.col("_c").cast("double"))
     per_x = per.groupBy("_id", "_own").agg(
@@ -429,9 +440,9 @@ def density_sweep(vectors: DataFrame, settings: Sequence[tuple[float, int]] = ((
     """Do separate dense groups exist?  Grid density clustering on two PCA components.
 
     For each (cell size in standard deviations, minimum points per cell):
-    cells with at least the minimum are dense; adjacent dense cells
-    (8-neighbourhood) are connected by iterated label propagation over the
-    cell table, whose size is bounded by the grid, not by the population.
+    cells with at least the minimum are dense, and dense cells that touch
+    (8-neighbourhood) form a group.  All settings are grouped together, in a number of
+    rounds that grows with the logarithm of the largest group.
     Reports groups, the largest group's share and the noise share.
     """
     data = vectors.select(array_to_vector("v").alias("features"))
@@ -439,45 +450,36 @@ def density_sweep(vectors: DataFrame, settings: Sequence[tuple[float, int]] = ((
     pts = pca.transform(data).select(vector_to_array("pcs").alias("p")).select(
         F.col("p")[0].alias("x"), F.col("p")[1].alias("y")
     )
-    sd = pts.agg(F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"), F.count(F.lit(1)).alias("n")).first()
-    sx, sy, n = (sd["sx"] or 1.0) or 1.0, (sd["sy"] or 1.0) or 1.0, sd["n"]
+    return dense_groups(pts, settings)
+
+
+def dense_groups(points: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
+    """One row per setting of ``density_sweep`` for points (x, y)."""
+    spark = points.sparkSession
+    sd = points.agg(F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"), F.count(F.lit(1)).alias("n")).first()
+    sx, sy, n = sd["sx"] or 1.0, sd["sy"] or 1.0, sd["n"]
+    half, width = 1 << 27, 1 << 28  # a cell's number holds its setting, column and row
+
+    def number(setting: Column, cx: Column, cy: Column) -> Column:
+        return (setting * width + cx + half) * width + cy + half
+
+    grids = F.explode(F.array(*[
+        F.struct(F.lit(i).cast("long").alias("setting"), F.floor(F.col("x") / (size * sx)).alias("cx"), F.floor(F.col("y") / (size * sy)).alias("cy"))
+        for i, (size, _) in enumerate(settings)]))
+    least = F.array(*[F.lit(min_points) for _, min_points in settings])
+    cells = points.select(grids.alias("cell")).groupBy("cell.setting", "cell.cx", "cell.cy").agg(F.count(F.lit(1)).alias("pts"))
+    dense = write_and_reload(
+        cells.where(F.col("pts") >= least[F.col("setting").cast("int")]).select("*", number(*map(F.col, ("setting", "cx", "cy"))).alias("node")),
+        "dense-cells")
+    ahead = F.explode(F.array(*[number(F.col("setting"), F.col("cx") + dx, F.col("cy") + dy) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))]))
+    links = dense.select(F.col("node").alias("a"), ahead.alias("b")).join(dense.select(F.col("node").alias("b")), "b").select("a", "b")
+    grouped = dense.join(smallest_reachable(links), "node", "left").groupBy("setting", F.coalesce("root", "node").alias("root")).agg(F.sum("pts").alias("pts"))
+    found = {row["setting"]: row for row in grouped.groupBy("setting").agg(
+        F.count(F.lit(1)).alias("groups"), F.max("pts").alias("largest"), F.sum("pts").alias("clustered")).collect()}
     rows = []
-    spark = vectors.sparkSession
-    for size, min_pts in settings:
-        cells = pts.select(
-            F.floor(F.col("x") / F.lit(size * sx)).cast("long").alias("cx"),
-            F.floor(F.col("y") / F.lit(size * sy)).cast("long").alias("cy"),
-        ).groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("pts"))
-        dense = cells.where(F.col("pts") >= min_pts).withColumn(
-            "label", F.col("cx") * F.lit(1_000_003) + F.col("cy")
-        ).checkpoint(eager=True)
-        offsets = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)]))
-        neighbours = dense.select("cx", "cy", offsets.alias("o")).select(
-            (F.col("cx") + F.col("o.dx")).alias("nx"), (F.col("cy") + F.col("o.dy")).alias("ny"), "cx", "cy"
-        )
-        edges = neighbours.join(dense.select(F.col("cx").alias("nx"), F.col("cy").alias("ny")), ["nx", "ny"]).checkpoint(eager=True)
-        labels = dense.select("cx", "cy", "label")
-        while True:  # until no label changes
-            spread = edges.join(labels.select(F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl")),
-                                ["nx", "ny"]).groupBy("cx", "cy").agg(F.min("nl").alias("nl"))
-            updated = labels.join(spread, ["cx", "cy"], "left").select(
-                "cx", "cy", F.least("label", F.coalesce("nl", "label")).alias("label")
-            ).checkpoint(eager=True)
-            changed = updated.join(labels.withColumnRenamed("label", "old"), ["cx", "cy"]).where(
-                F.col("label") != F.col("old")
-            ).limit(1).count()
-            labels = updated
-            if changed == 0:
-                break
-        sizes = labels.join(dense.select("cx", "cy", "pts"), ["cx", "cy"]).groupBy("label").agg(
-            F.sum("pts").alias("pts")
-        ).agg(F.count(F.lit(1)).alias("groups"), F.max("pts").alias("largest"), F.sum("pts").alias("clustered")).first()
-        groups = sizes["groups"] or 0
-        largest = sizes["largest"] or 0
-        clustered = sizes["clustered"] or 0
-        rows.append((float(size), int(min_pts), int(groups),
-                     float(largest) / n if n else None, float(n - clustered) / n if n else None, int(n)))
+    for i, (size, min_points) in enumerate(settings):
+        groups, largest, clustered = (found[i][name] for name in ("groups", "largest", "clustered")) if i in found else (0, 0, 0)
+        rows.append((float(size), int(min_points), groups, largest / n if n else None, (n - clustered) / n if n else None, n))
     return spark.createDataFrame(
         rows, "cell_size_sd double, min_points int, groups int, largest_share double, noise_share double, customers long"
     )

@@ -21,24 +21,16 @@ def segment_profiles(segmented: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS
     """Per segment and feature: segment mean, population mean and z-score.
 
     z = (segment mean - population mean) / sample standard deviation over all
-    segmented customers, NULL when that deviation is 0 or undefined.  Each
-    customer row is stacked into (feature, value) pairs inside the scan and
-    one rollup over (feature, segment) yields the per-segment and the
-    population aggregates in a single pass; partial aggregation leaves one
-    row per partition, segment and feature to shuffle.
+    segmented customers, NULL when that deviation is 0 or undefined.  All
+    features are aggregated side by side, per segment and over all of them, and
+    only the few aggregated rows are turned into one row per feature.
     """
-    cols = list(cols)
-    stacked = segmented.select(
-        "cluster_name",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols
-        ])).alias("p"),
-    ).select("cluster_name", "p.feature", "p.value")
-    rolled = stacked.rollup("feature", "cluster_name").agg(
+    wide = segmented.rollup("cluster_name").agg(
         F.grouping_id().alias("_level"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
+        *[F.struct(F.avg(F.col(c).cast("double")).alias("mean"), F.stddev_samp(F.col(c).cast("double")).alias("sd")).alias(c) for c in cols],
     )
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), f"{c}.mean", f"{c}.sd") for c in cols]))
+    rolled = wide.select("_level", "cluster_name", named.alias("p")).select("_level", "cluster_name", "p.*")
     population = rolled.where(F.col("_level") == 1).select(
         "feature", F.col("mean").alias("population_mean"), "sd"
     )

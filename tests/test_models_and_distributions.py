@@ -51,6 +51,29 @@ def _brute_db_ch(x, lab):
     return db, (b / (k - 1)) / (w / (n - k))
 
 
+@pytest.mark.parametrize("block_size", [5, 60, 10_000])
+def test_silhouette_is_the_same_in_blocks_of_any_size(spark, block_size):
+    rng = np.random.default_rng(3)
+    x, lab = rng.normal(size=(90, 3)), np.append(rng.integers(0, 3, 89), 7)
+    df = spark.createDataFrame([(int(k), [float(c) for c in p]) for k, p in zip(lab, x)], "cluster int, v array<double>")
+    assert clustering.silhouette(df, block_size=block_size).first().silhouette == pytest.approx(_brute_silhouette(x, lab), rel=1e-9)
+
+
+def test_cells_in_a_long_chain_are_one_group(spark):
+    # a diagonal of 300 cells, a separate dense cell and a sparse one; the spread makes a cell 1 wide
+    points = [(n + 0.5, n + 0.5) for n in range(300) for _ in range(2)] + [(250.5, 3.5)] * 5 + [(3.5, 250.5)]
+    df = spark.createDataFrame(points, "x double, y double")
+    size = 1 / float(np.std([x for x, _ in points]))
+    ratio = float(np.std([x for x, _ in points])) / float(np.std([y for _, y in points]))
+    df = df.withColumn("y", F.col("y") * ratio)
+    one, two, none = clustering.dense_groups(df, [(size, 2), (size, 5), (size, 99)]).collect()
+    assert (one.groups, one.customers) == (2, 606) and one.largest_share == pytest.approx(600 / 606) and one.noise_share == pytest.approx(1 / 606)
+    assert (two.groups, two.largest_share) == (1, pytest.approx(5 / 606))
+    assert (none.groups, none.largest_share, none.noise_share) == (0, 0.0, 1.0)
+    empty = clustering.dense_groups(df.limit(0), [(0.5, 2)]).first()
+    assert (empty.groups, empty.largest_share, empty.customers) == (0, None, 0)
+
+
 def test_indices_match_brute_force(spark):
     df, x, lab = _planted(spark)
     sil = clustering.silhouette(df, "cluster", block_size=37).first()
