@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
 from cardlens.operators import (
-    approx, clean, codes, cohorts, deliveries, distributions, features, geography, merchants, profiling, pseudonyms, quality,
-    reports, segments, transactions,
+    approx, clean, codes, cohorts, deliveries, disclosure, distributions, features, geography, merchants, profiling, pseudonyms,
+    quality, reports, segments, silence, transactions,
 )
 from cardlens.plans import extracts, rebuild, sampling
 from cardlens.plans.layers import Layers
@@ -565,6 +565,24 @@ def customer_geo_features(spark: SparkSession, root: str) -> DataFrame:
     return geography.geo_features(layers.silver_transactions, layers.settings)
 
 
+def detect_disengaging_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Individuals silent for longer than ever before; logs how many of them came back later."""
+    layers = _layers(spark, root)
+    later = clean.clean_transactions(layers.tables.later_transactions())
+    rows = layers.silver_transactions.select("customer_id", "txn_date").union(later.select("customer_id", "txn_date"))
+    found = write_and_reload(silence.disengaging_customers(rows, layers.individuals, layers.settings), "disengaging")
+    for row in silence.return_rates(found).collect():
+        log.info("disengaging %s: %d customers, share who returned %.3f", row.disengaging, row.customers, row.returned_share)
+    return found
+
+
+def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, how few others share a known purchase; logs the share whom one purchase singles out."""
+    risk = write_and_reload(disclosure.reidentification_risk(_layers(spark, root).silver_transactions), "disclosure")
+    log.info("share of customers singled out: %s", disclosure.singled_out(risk).first().asDict())
+    return risk
+
+
 # Writing jobs --------------------------------------------------------------------
 
 def sample_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -1013,6 +1013,26 @@ FROM r, scope
 """
 
 # Name -> reference SQL for the jobs of the same name.
+DETECT_DISENGAGING_CUSTOMERS_SQL = f"""
+WITH later AS ({SILVER_TRANSACTIONS_SQL.replace("card_transactions", "later_transactions")}),
+people AS (SELECT customer_id FROM ({SILVER_CUSTOMERS_SQL}) WHERE individual = 'Y'),
+days AS (
+  SELECT DISTINCT customer_id, txn_date
+  FROM (SELECT customer_id, txn_date FROM ({SILVER_TRANSACTIONS_SQL}) UNION ALL SELECT customer_id, txn_date FROM later)
+  WHERE customer_id IN (SELECT customer_id FROM people)
+), gaps AS (
+  SELECT *, txn_date - lag(txn_date) OVER (PARTITION BY customer_id ORDER BY txn_date) AS gap
+  FROM days WHERE txn_date BETWEEN DATE '2025-11-20' AND DATE '2026-01-25'
+), seen AS (
+  SELECT customer_id, max(txn_date) AS last_active_date, max(gap) AS longest_gap_days,
+         DATE '2026-01-25' - max(txn_date) AS silent_days
+  FROM gaps GROUP BY customer_id
+)
+SELECT *, silent_days > longest_gap_days AS disengaging,
+       customer_id IN (SELECT customer_id FROM days WHERE txn_date > DATE '2026-01-25') AS returned
+FROM seen
+"""
+
 ORACLES: dict[str, str] = {
     "build_silver_transactions": SILVER_TRANSACTIONS_SQL,
     "build_silver_customers": SILVER_CUSTOMERS_SQL,
@@ -1099,5 +1119,6 @@ ORACLES: dict[str, str] = {
     "box_summaries": BOX_SUMMARIES_SQL,
     "value_histograms": VALUE_HISTOGRAMS_SQL,
     "density_curves": DENSITY_CURVES_SQL,
+    "detect_disengaging_customers": DETECT_DISENGAGING_CUSTOMERS_SQL,
     "reconcile_report_totals": RECONCILE_REPORT_TOTALS_SQL,
 }

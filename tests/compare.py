@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "card_transactions", "export_lines", "customer_records", "segment_members", "mcc_codes",
+    "card_transactions", "later_transactions", "export_lines", "customer_records", "segment_members", "mcc_codes",
     "category_rules", "label_overrides", "code_page_text", "code_page_rows",
 )
 
