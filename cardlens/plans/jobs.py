@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS
 from cardlens.operators import (
-    approx, clean, codes, cohorts, deliveries, disclosure, distributions, features, geography, merchants, profiling, pseudonyms,
-    quality, reports, segments, silence, transactions,
+    approx, clean, codes, cohorts, deliveries, disclosure, distributions, drift, features, geography, merchants, profiling,
+    pseudonyms, quality, reports, segments, silence, transactions,
 )
 from cardlens.plans import extracts, rebuild, sampling
 from cardlens.plans.layers import Layers
@@ -576,6 +576,13 @@ def detect_disengaging_customers(spark: SparkSession, root: str) -> DataFrame:
     return found
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far individuals' features moved from the fitted period to the later one, to judge whether the segments still fit."""
+    layers = _layers(spark, root)
+    periods = [table.where("individual = 'Y'") for table in (layers.customer_features, layers.later_features)]
+    return drift.feature_drift(*periods, features.FEATURE_COLUMNS)
+
+
 def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, how few others share a known purchase; logs the share whom one purchase singles out."""
     risk = write_and_reload(disclosure.reidentification_risk(_layers(spark, root).silver_transactions), "disclosure")
