@@ -20,14 +20,8 @@ def _type_check(df: DataFrame, col: str, expected: type) -> int:
     return 0 if isinstance(df.schema[col].dataType, expected) else 1
 
 
-def validate_tables(transactions: DataFrame, customers: DataFrame, codes: DataFrame,
-                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The twelve silver checks, one row each: table, check, failing rows, passed.
-
-    Each table's checks are one aggregation (one scan per table); type checks
-    come from the schema.  All twelve rows are produced before any decision.
-    """
-    tx = transactions.agg(
+def _transaction_checks(transactions: DataFrame) -> DataFrame:
+    return transactions.agg(
         F.count_if(F.col("amount") <= 0).alias("amount_positive"),
         F.count_if(F.col("customer_id").isNull()).alias("customer_not_null"),
         F.count_if(F.col("txn_date").isNull()).alias("date_not_null"),
@@ -45,6 +39,16 @@ def validate_tables(transactions: DataFrame, customers: DataFrame, codes: DataFr
                      F.lit(_type_check(transactions, "txn_date", T.DateType)).cast("long").alias("failing")),
         )).alias("c"),
     )
+
+
+def validate_tables(transactions: DataFrame, customers: DataFrame, codes: DataFrame,
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The twelve silver checks, one row each: table, check, failing rows, passed.
+
+    Each table's checks are one aggregation (one scan per table); type checks
+    come from the schema.  All twelve rows are produced before any decision.
+    """
+    tx = _transaction_checks(transactions)
     cu = customers.agg(
         (F.count(F.lit(1)) - F.count_distinct("customer_id")).alias("id_unique"),
     ).select(
@@ -75,6 +79,15 @@ def validate_tables(transactions: DataFrame, customers: DataFrame, codes: DataFr
     return out.withColumn("passed", F.col("failing") == 0)
 
 
+def with_quarantined(report: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The report with the quarantined transactions that offend against the same check; 0 for types and other tables."""
+    held = _transaction_checks(quarantined).where(~F.col("c.check_name").isin("amount_double", "date_date")).select(
+        "table_name", "c.check_name", F.col("c.failing").alias("quarantined"))
+    # held is one row per check.
+    return report.join(F.broadcast(held), ["table_name", "check_name"], "left").select(
+        "table_name", "check_name", "failing", F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"), "passed")
+
+
 def require_passed(report: DataFrame) -> list:
     """Collect the (twelve-row) report and raise when any check failed."""
     rows = report.collect()

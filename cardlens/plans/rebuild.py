@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.config import DEFAULT_SETTINGS, Settings
-from cardlens.operators import codes, features, quality
+from cardlens.operators import clean, codes, features, quality
 from cardlens.plans.layers import Layers
 
 REQUIRED_INPUTS = ("card_transactions", "customer_records", "mcc_codes", "category_rules", "segment_members")
@@ -54,7 +54,7 @@ def rebuild_layers(spark: SparkSession, root: str, out: str,
     write("bronze", "transactions", layers.bronze_transactions)
     write("bronze", "customers", layers.bronze_customers)
     write("bronze", "mcc_mapping", layers.bronze_codes)
-    complete = F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull()
+    complete = clean.is_complete()
     # one file per date and task would be too many; a date's rows go to a few tasks
     dated = layers.silver_transactions.where(complete).repartition("txn_date", F.pmod(F.xxhash64("txn_number"), F.lit(8)))
     transactions = write("silver", "transactions", dated, "txn_date")

@@ -72,12 +72,24 @@ def test_rebuild_publishes_all_layers_and_a_rerun_replaces_them(spark, sf0001):
 
 
 def test_validation_writes_its_report_and_then_fails(spark, sf0001):
-    with pytest.raises(QualityCheckError, match="customer_not_null"):
-        jobs.validate_silver(spark, sf0001)
+    folder = new_folder(spark, "short-dictionary")
+    for name in ("card_transactions", "customer_records", "mcc_codes"):
+        table = Layers(spark, sf0001).tables.read(name)
+        (table.orderBy("mcc").offset(1) if name == "mcc_codes" else table).write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(QualityCheckError, match=r"failed: mcc_mapping.code_count \(1 rows\)$"):
+        jobs.validate_silver(spark, folder)
     reports = glob.glob(f"{checkpoint_root(spark)}/cardlens/silver-checks-*")
     assert spark.read.parquet(max(reports, key=os.path.getmtime)).count() == 12
 
 
+def test_quarantined_transactions_do_not_fail_the_validation(spark, sf0001):
+    report = {(r.table_name, r.check_name): r for r in jobs.validate_silver(spark, sf0001).collect()}
+    silver = Layers(spark, sf0001).silver_transactions
+    assert len(report) == 12 and all(r.passed and r.failing == 0 for r in report.values())
+    assert report["transactions", "customer_not_null"].quarantined == silver.where("customer_id is null").count()
+    assert report["transactions", "date_not_null"].quarantined == silver.where("txn_date is null").count() > 0
+
+
 def test_extracts_round_trip(spark, sf001):
     layers = Layers(spark, sf001)
     out = new_folder(spark, "extracts-test")
