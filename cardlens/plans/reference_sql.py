@@ -775,6 +775,24 @@ checks AS (
 SELECT table_name, check_name, CAST(failing AS BIGINT) AS failing, failing = 0 AS passed FROM checks
 """
 
+# The same checks once rows without a customer or a date are held in quarantine and counted apart.
+VALIDATE_SILVER_SQL = f"""
+WITH checks AS ({SILVER_CHECKS_SQL}), held AS (
+  SELECT * FROM ({SILVER_TRANSACTIONS_SQL}) WHERE customer_id IS NULL OR txn_date IS NULL
+), offending AS (
+  SELECT 'amount_positive' AS check_name, (SELECT count(*) FROM held WHERE amount <= 0) AS quarantined
+  UNION ALL SELECT 'customer_not_null', (SELECT count(*) FROM held WHERE customer_id IS NULL)
+  UNION ALL SELECT 'date_not_null', (SELECT count(*) FROM held WHERE txn_date IS NULL)
+  UNION ALL SELECT 'mcc_length', (SELECT count(*) FROM held WHERE mcc IS NOT NULL AND length(mcc) <> 4)
+), counted AS (
+  SELECT c.table_name, c.check_name, c.failing, CASE WHEN c.table_name = 'transactions' THEN coalesce(o.quarantined, 0) ELSE 0 END AS quarantined
+  FROM checks c LEFT JOIN offending o ON c.check_name = o.check_name
+)
+SELECT table_name, check_name, CAST(failing - quarantined AS BIGINT) AS failing, CAST(quarantined AS BIGINT) AS quarantined,
+       failing = quarantined AS passed
+FROM counted
+"""
+
 # Raw line repair: split on commas; 14 pieces pass; else the code anchors the fields.
 _REPAIR = r"""
 WITH l AS (
@@ -1108,6 +1126,7 @@ ORACLES: dict[str, str] = {
     "load_customer_file": LOAD_CUSTOMER_FILE_SQL,
     "layer_row_counts": LAYER_ROW_COUNTS_SQL,
     "silver_checks": SILVER_CHECKS_SQL,
+    "validate_silver": VALIDATE_SILVER_SQL,
     "ingest_export_files": INGEST_EXPORT_FILES_SQL,
     "parse_report": PARSE_REPORT_SQL,
     "extract_code_labels": EXTRACT_CODE_LABELS_SQL,
