@@ -15,6 +15,7 @@ with the key space, not with the rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
@@ -25,6 +26,9 @@ from cardlens.operators.clean import clean_transactions, scope_transactions
 from cardlens.operators.codes import with_category
 from cardlens.sources.schemas import TRANSACTION_FIELDS
 
+DATE_STATE_PARTITIONS = 4  # a row per date, or per date and category
+CUSTOMER_STATE_PARTITIONS = 32
+
 BRONZE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in TRANSACTION_FIELDS]
     + [T.StructField("received_at", T.TimestampType(), True), T.StructField("export_file", T.StringType(), True)]
@@ -41,9 +45,30 @@ def read_exports(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    """Start a stream with an available-now trigger and wait until it has drained."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def backlog_batch(waiting: int, least: int = 1, batches: int = 24) -> int:
+    """Files per batch with which a backlog of ``waiting`` files drains in at most ``batches`` batches.
+
+    Every batch has fixed costs (its log, its state and its published version), so a long backlog goes in larger batches.
+    """
+    return max(least, math.ceil(waiting / batches))
+
+
+def _run(query_builder, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Start a stream with an available-now trigger and wait until it has drained.
+
+    ``state_partitions`` bounds the partitions of a new stream's state, each of which costs files and a task in every
+    batch; a restarted stream keeps the number in its checkpoint.
+    """
+    builder = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if state_partitions is None:
+        query = builder.start()
+    else:
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(min(int(usual), state_partitions)))
+        try:
+            query = builder.start()  # the stream keeps the settings it starts with
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -91,7 +116,7 @@ def stream_daily_spend(spark: SparkSession, landing: str, out: str, files_per_ba
     ).select("txn_date", "count",
              round_half_away(from_minor_units("_spend", settings.money_scale), 2).alias("total_amount"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_versions(out))
-    _run(writer, f"{out}/_checkpoint")
+    _run(writer, f"{out}/_checkpoint", spark, DATE_STATE_PARTITIONS)
     return read_latest_version(spark, out).orderBy(F.col("txn_date").asc_nulls_last())
 
 
@@ -107,7 +132,7 @@ def stream_category_spend(spark: SparkSession, landing: str, segments: DataFrame
     ).select("txn_date", "category", "transaction_count",
              round_half_away(from_minor_units("_spend", settings.money_scale), 2).alias("total_spend"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_versions(out))
-    _run(writer, f"{out}/_checkpoint")
+    _run(writer, f"{out}/_checkpoint", spark, DATE_STATE_PARTITIONS)
     return read_latest_version(spark, out).orderBy("txn_date", "category")
 
 
@@ -145,5 +170,5 @@ def stream_customer_totals(spark: SparkSession, landing: str, out: str, files_pe
     ).select("customer_id", "txn_count", from_minor_units("_spend", settings.money_scale).alias("total_spend"),
              "last_txn_date")
     writer = agg.writeStream.outputMode("update").foreachBatch(_append_changes(out))
-    _run(writer, f"{out}/_checkpoint")
+    _run(writer, f"{out}/_checkpoint", spark, CUSTOMER_STATE_PARTITIONS)
     return read_latest_rows(spark, out, "customer_id").orderBy(F.col("customer_id").asc_nulls_last())
