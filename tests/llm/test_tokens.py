@@ -87,6 +87,18 @@ def test_pieces_hold_every_token_once_without_padding(spark):
     assert all(t <= 256 for t in totals) and sum(n for t, n in totals.items() if t & (t - 1)) <= 3
 
 
+def test_words_are_cut_into_parts_that_encode_alike():
+    texts = ["it's 5's x1,y2 (word), word. word;word A1's", "é,e ,'s'red ab", *["".join(random.Random(n).choices("ab'1,é\u0301- s", k=40)) for n in range(500)]]
+    column = pa.array(texts)
+    encoder = packing.WordEncoder(tokenizer_file("word_bpe_49k.json"), 1)
+    for text, ids in zip(texts, encoder(column), strict=True):
+        assert ids.tolist() == [*encoder._tokenizer.encode(text, add_special_tokens=False).ids, 1], text
+    data, offsets = np.frombuffer(b"word, word. (word) it's12", np.uint8), np.array([0, 25])
+    starts, ends, first = packing.word_parts(data, offsets)
+    assert [data[a:b].tobytes().decode() for a, b in zip(starts, ends)] == ["word", ",", "word", ".", "(", "word", ")", "it", "'s", "1", "2"]
+    assert first.tolist() == [0, 11]
+
+
 def test_measures_equal_plain_counts():
     rng = random.Random(4)
     texts = ["", " \n ", *odd_texts(300, 5)]
