@@ -59,6 +59,16 @@ def test_silhouette_is_the_same_in_blocks_of_any_size(spark, block_size):
     assert clustering.silhouette(df, block_size=block_size).first().silhouette == pytest.approx(_brute_silhouette(x, lab), rel=1e-9)
 
 
+def test_silhouettes_of_several_segmentations_share_their_distances(spark):
+    rng = np.random.default_rng(4)
+    x, labels = rng.normal(size=(1500, 3)), [rng.integers(0, k, 1500) for k in (2, 5)]
+    rows = [(int(a), int(b), [float(c) for c in p]) for a, b, p in zip(*labels, x)]
+    df = spark.createDataFrame(rows, "few int, many int, v array<double>")
+    found = clustering.silhouettes(df, ["few", "many"], block_size=400).first()
+    assert found.silhouettes == pytest.approx([_brute_silhouette(x, lab) for lab in labels], rel=1e-9)
+    assert (found.customers, found.clusters) == (1500, [2, 5])
+
+
 def test_cells_in_a_long_chain_are_one_group(spark):
     # a diagonal of 300 cells, a separate dense cell and a sparse one; the spread makes a cell 1 wide
     points = [(n + 0.5, n + 0.5) for n in range(300) for _ in range(2)] + [(250.5, 3.5)] * 5 + [(3.5, 250.5)]
