@@ -1,6 +1,7 @@
 """Laws of the fitted segmentation on the test tables."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cardlens.operators import clustering
@@ -46,3 +47,19 @@ def test_density_sweep_shares_are_consistent(spark, sf001):
     for r in segmentation.density_sweep(spark, sf001).collect():
         assert r.groups >= 0 and 0.0 <= r.noise_share <= 1.0 and 0.0 <= r.largest_share <= 1.0
         assert r.largest_share <= 1.0 - r.noise_share + 1e-12
+
+
+def test_fits_for_several_k_share_one_pass_over_the_distances(spark, sf001, monkeypatch):
+    calls, shared = [], clustering.silhouettes
+
+    def recorded(vectors, labels, *options):
+        calls.append((vectors, list(labels)))
+        return shared(vectors, labels, *options)
+
+    monkeypatch.setattr(clustering, "silhouettes", recorded)
+    rows = segmentation.select_k(spark, sf001, ks=(2, 4)).collect()
+    assert [len(labels) for _, labels in calls] == [2]
+    (assigned, labels), = calls
+    apart = [clustering.silhouette(assigned, label).first() for label in labels]
+    assert [r.silhouette for r in rows] == pytest.approx([a.silhouette for a in apart], rel=1e-9)
+    assert [r.k for r in rows] == [a.clusters for a in apart] == [2, 4]
