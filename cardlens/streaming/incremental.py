@@ -34,11 +34,13 @@ def incremental_customer_features(spark: SparkSession, landing: str, customers:
             "overwrite").parquet(f"{out}/processed_files/b={epoch:012d}")
         rows = clean_transactions(batch).withColumn("bucket", _bucket(buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{silver_path}/b={epoch:012d}")
-        touched = rows.select("customer_id", "bucket").where(F.col("customer_id").isNotNull()).distinct()
+        stored = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("b", T.LongType())])).parquet(silver_path)
+        # One column of the stored rows costs far less than reading and cleaning the exports again.
+        arrived = stored.where((F.col("b") == epoch) & F.col("customer_id").isNotNull())
+        touched = arrived.select("customer_id", "bucket").distinct()
         # At most `buckets` values: the folders the refresh has to read.
         hit = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        stored = T.StructType([*rows.schema.fields, T.StructField("b", T.LongType())])
-        history = spark.read.schema(stored).parquet(silver_path).where((F.col("b") <= epoch) & F.col("bucket").isin(hit))
+        history = stored.where((F.col("b") <= epoch) & F.col("bucket").isin(hit))
         mine = history.join(touched.select("customer_id"), "customer_id", "left_semi").drop("b", "bucket")
         fresh = customer_features(mine, customers, mart, settings)
         fresh.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
