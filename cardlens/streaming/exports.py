@@ -124,7 +124,9 @@ def stream_category_spend(spark: SparkSession, landing: str, segments: DataFrame
                           files_per_batch: int = 1, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows and spend per date and category for segmented customers in the report window."""
     silver = clean_transactions(read_exports(spark, landing, files_per_batch))
-    scoped = scope_transactions(silver, segments, settings)
+    # Unless the segments are broadcast, the join follows their partitions, not the few of the state.
+    dealt = segments.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+    scoped = scope_transactions(silver, dealt, settings)
     tagged = with_category(scoped, mart, settings.unknown_category, settings)
     agg = tagged.groupBy("txn_date", "category").agg(
         F.count(F.lit(1)).alias("transaction_count"),
